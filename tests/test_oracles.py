@@ -71,3 +71,9 @@ def test_job_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     data_dir = os.path.join(data_root(), folder)
     check_against_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_split_matches_reference_sql(spark, medium_dir):
+    from churnscope.plans import modeling
+
+    check_against_sql(modeling.train_test_split(spark, medium_dir), medium_dir, modeling.TRAIN_TEST_SPLIT_SQL)
