@@ -75,14 +75,28 @@ def latest_with_previous_expiry(payments: DataFrame, key: str = KEY) -> DataFram
 
     Without rank-2 rows (one payment, or a tied latest date) each rank-1
     row appears once with NULL ``exp_last``.  Rank 2 exists only when rank 1
-    is a single row, so the pairing never multiplies a tie.  Both sides come
-    from the same key-partitioned data, so the join needs no new shuffle.
+    is a single row, so a rank-2 row takes its columns from that one latest
+    row.  Everything comes from one scan and one exchange: the partial group
+    limit trims histories to their two latest dates map-side, and a second,
+    unordered window over the same partitioning hands each rank-2 row the
+    latest payment, so no self-join is needed.
     """
-    top = _top_two_ranks(payments, key)
-    latest = top.where(F.col(RANK) == 1).select(key, *PAYMENT_COLUMNS)
-    previous = top.where(F.col(RANK) == 2).select(key, F.col(EXPIRY).alias("exp_last"))
-    joined = latest.join(previous, key, "left")
-    return joined.withColumns(
+    w = Window.partitionBy(key).orderBy(F.desc_nulls_last(DATE))
+    top = payments.withColumn(RANK, F.rank().over(w)).where(F.col(RANK) <= 2)
+    whole = Window.partitionBy(key)
+    latest_row = F.struct(*[F.col(c) for c in PAYMENT_COLUMNS])
+    top = top.withColumns(
+        {
+            "_latest": F.max(F.when(F.col(RANK) == 1, latest_row)).over(whole),
+            "_n2": F.count_if(F.col(RANK) == 2).over(whole),
+        }
+    )
+    kept = top.where((F.col(RANK) == 2) | (F.col("_n2") == 0))
+    is_prev = F.col(RANK) == 2
+    cols = [F.when(is_prev, F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c) for c in PAYMENT_COLUMNS]
+    exp_last = F.when(is_prev, F.col(EXPIRY))
+    out = kept.select(key, *cols, exp_last.alias("exp_last"))
+    return out.withColumns(
         {
             DATE: parse_compact_date(DATE),
             EXPIRY: parse_compact_date(EXPIRY),
