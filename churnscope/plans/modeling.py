@@ -256,6 +256,19 @@ def select_models(
         return out
 
 
+def training_vectors(spark: SparkSession, data_dir: str, segment: str) -> tuple[DataFrame, dict[str, float]]:
+    """A segment's training rows as (msno, fold, label, features), and the fill values used."""
+    _, _, fills, train = _prepare_segment(spark, data_dir, segment)
+    return assemble(train, fills, ["msno", "fold"]), fills
+
+
+def tune_family(data: DataFrame, family: Family, parallelism: int = 16) -> FamilyResult:
+    """Cross-validate one family's grid on prepared training vectors and refit the chosen point."""
+    sel = SegmentSelection("", [], {})
+    _tune_all([(sel, data, family)], parallelism)
+    return sel.results[family.name]
+
+
 def _tune_all(work, parallelism: int) -> None:
     from concurrent.futures import ThreadPoolExecutor
 
@@ -278,13 +291,13 @@ def _tune_all(work, parallelism: int) -> None:
         for p, (_, data, _, est, grid) in enumerate(plans):
             for i, pm in enumerate(grid):
                 for k in range(NUM_FOLDS):
-                    futures[(p, i, k)] = pool.submit(inheritable_thread_target(fold_fit), data, est, pm, k)
+                    futures[(p, i, k)] = pool.submit(inheritable_thread_target(data.sparkSession)(fold_fit), data, est, pm, k)
         scores = {key: f.result() for key, f in futures.items()}
         refits = {}
         for p, (_, data, _, est, grid) in enumerate(plans):
             avg = [sum(scores[(p, i, k)] for k in range(NUM_FOLDS)) / NUM_FOLDS for i in range(len(grid))]
             best = max(range(len(avg)), key=lambda i: (avg[i], -i))
-            refits[p] = (avg, best, pool.submit(inheritable_thread_target(est.fit), data, grid[best]))
+            refits[p] = (avg, best, pool.submit(inheritable_thread_target(data.sparkSession)(est.fit), data, grid[best]))
         for p, (sel, _, family, _, grid) in enumerate(plans):
             avg, best, fut = refits[p]
             points = []
