@@ -15,6 +15,8 @@ folder and segment in memory; every report below reuses it.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 import threading
 from dataclasses import dataclass, field
@@ -22,9 +24,13 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LinearSVC,
+    LinearSVCModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -219,6 +225,7 @@ def select_models(
     segments=SEGMENTS,
     families: list[str] = FAMILY_ORDER,
     parallelism: int = 16,
+    store: str | None = None,
 ) -> dict[str, SegmentSelection]:
     """Tune the requested families for the requested segments.
 
@@ -226,8 +233,14 @@ def select_models(
     job over cached training vectors; they run concurrently from a thread
     pool of ``parallelism`` so small fits overlap instead of queueing, and
     the chosen point of each family is then refitted on all training rows.
+
+    Results are kept in memory for the session and saved under ``store``
+    (by default a folder in the shared output folder named after a
+    fingerprint of the input files), so later jobs and later sessions over
+    unchanged inputs load the chosen models instead of tuning again.
     """
     with _LOCK:
+        root = store or selection_store(spark, data_dir)
         out: dict[str, SegmentSelection] = {}
         work = []
         cached = []
@@ -235,6 +248,14 @@ def select_models(
             key = (spark.sparkContext.applicationId, data_dir, seg)
             sel = _CACHE.get(key)
             missing = [f for f in families if sel is None or f not in sel.results]
+            for name in list(missing):
+                loaded = _load_result(spark, root, seg, FAMILIES[name])
+                if loaded is not None:
+                    res, inputs, fills = loaded
+                    if sel is None:
+                        sel = SegmentSelection(seg, inputs, fills)
+                    sel.results[name] = res
+                    missing.remove(name)
             if sel is not None and not missing:
                 out[seg] = sel
                 continue
@@ -248,6 +269,8 @@ def select_models(
         try:
             if work:
                 _tune_all(work, parallelism)
+                for sel, _, family in work:
+                    _save_result(spark, root, sel, sel.results[family.name])
         finally:
             for d in cached:
                 d.unpersist()
@@ -256,6 +279,65 @@ def select_models(
         return out
 
 
+MODEL_CLASSES = {
+    "decision_tree": DecisionTreeClassificationModel,
+    "random_forest": RandomForestClassificationModel,
+    "boosted_trees": GBTClassificationModel,
+    "linear_svm": LinearSVCModel,
+}
+
+
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names=("members", "payments", "user_logs", "churn_labels")) -> str:
+    """MD5 of the input files' paths, sizes and modification times (listed, not read)."""
+    from churnscope.sources.tables import table_path
+
+    entries = [data_dir]
+    for name in names:
+        fs, hpath = _hadoop(spark, table_path(data_dir, name))
+        if not fs.exists(hpath):
+            continue
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(entries)).encode()).hexdigest()
+
+
+def selection_store(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, f"model_selection/{input_fingerprint(spark, data_dir)}")
+
+
+def _save_result(spark: SparkSession, root: str, sel: SegmentSelection, res: FamilyResult) -> None:
+    base = f"{root}/{sel.segment}/{res.family.name}"
+    res.model.write().overwrite().save(f"{base}/model")
+    meta = {
+        "points": res.grid_points,
+        "cv_f1": res.cv_f1,
+        "chosen": res.chosen,
+        "inputs": sel.inputs,
+        "fills": sel.fills,
+    }
+    # Written last: its commit marker makes the saved result visible.
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{base}/meta")
+
+
+def _load_result(spark: SparkSession, root: str, segment: str, family: Family):
+    base = f"{root}/{segment}/{family.name}"
+    fs, marker = _hadoop(spark, f"{base}/meta/_SUCCESS")
+    if not fs.exists(marker):
+        return None
+    meta = json.loads(spark.read.text(f"{base}/meta").first()[0])
+    model = MODEL_CLASSES[family.name].load(f"{base}/model")
+    res = FamilyResult(family, meta["points"], meta["cv_f1"], meta["chosen"], model)
+    return res, meta["inputs"], meta["fills"]
+
+
 def training_vectors(spark: SparkSession, data_dir: str, segment: str) -> tuple[DataFrame, dict[str, float]]:
     """A segment's training rows as (msno, fold, label, features), and the fill values used."""
     _, _, fills, train = _prepare_segment(spark, data_dir, segment)

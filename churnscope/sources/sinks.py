@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import getpass
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as the cluster names it.
 
     This is ``spark.checkpoint.dir``.  A local session (one machine) that
-    has none gets a fresh folder of its own; a cluster without the setting
-    is an error, since a machine-local folder would not be shared.
+    has none gets a folder of its own under the system temporary folder; a
+    cluster without the setting is an error, since a machine-local folder
+    would not be shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -20,7 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="churnscope-")
+    # One machine: a stable folder of this user, so later local sessions find earlier results.
+    folder = os.path.join(tempfile.gettempdir(), f"churnscope-{getpass.getuser()}")
+    os.makedirs(folder, exist_ok=True)
     sc.setCheckpointDir(folder)
     return (sc.getCheckpointDir() or folder).rstrip("/")
 

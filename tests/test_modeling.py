@@ -106,3 +106,20 @@ def test_saved_table_model_scores_like_the_fitted_one(spark, small_dir):
         assert report.rows == rows.count() and 0 <= report.agreement_percent <= 100
     finally:
         rows.unpersist()
+
+
+def test_saved_selection_loads_back(spark, medium_dir, scratch_dir):
+    data, fills = _vectors(spark, medium_dir)
+    try:
+        res = modeling.tune_family(data, SMALL_TREE, parallelism=4)
+        sel = modeling.SegmentSelection("member", list(fills), fills, {"decision_tree": res})
+        modeling._save_result(spark, scratch_dir, sel, res)
+        loaded, inputs, loaded_fills = modeling._load_result(spark, scratch_dir, "member", SMALL_TREE)
+        assert loaded.cv_f1 == res.cv_f1 and loaded.chosen == res.chosen and loaded_fills == fills
+        assert inputs == list(fills)
+        a = modeling.score_rows(res.model, SMALL_TREE, data, ["msno"])
+        b = modeling.score_rows(loaded.model, SMALL_TREE, data, ["msno"])
+        assert a.exceptAll(b).count() == 0
+    finally:
+        data.unpersist()
+    assert modeling._load_result(spark, scratch_dir, "city", SMALL_TREE) is None
