@@ -7,7 +7,6 @@ a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnscope.operators import history as hist
 from churnscope.operators import members as mem

@@ -437,7 +437,8 @@ def score_rows(model, family: Family, vectors: DataFrame, keep: list[str]) -> Da
 
 
 def _test_vectors(spark: SparkSession, data_dir: str, sel: SegmentSelection) -> DataFrame:
-    rows = _labelled_features(spark, data_dir).where(
+    """Every held-out row of the segment; rows without a label are scored but never counted in metrics."""
+    rows = with_split(feature_tables(spark, data_dir)).where(
         (F.col("segment") == F.lit(sel.segment)) & (F.col("split") == "test")
     )
     return assemble(rows, sel.fills, ["segment", "msno"])
@@ -524,8 +525,18 @@ def segment_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(spark, data_dir)
 
 
-def winner_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out rows of each segment scored by its winner, next to the true label."""
+def winner_test_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Held-out rows of each segment scored by its winner, next to the true label.
+
+    The validation report of these rows (accuracy to 3 places and exact AUC
+    per segment) is written alongside, to ``<root>/winner_validation_metrics``.
+    """
+    path = out or output_path(spark, "winner_validation_metrics")
+    write_parquet(winner_validation_metrics(spark, data_dir), path)
+    return _winner_predictions(spark, data_dir)
+
+
+def _winner_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for seg, name in winners(spark, data_dir).items():
         sel = select_segment(spark, data_dir, seg)
@@ -537,8 +548,12 @@ def winner_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winner_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per segment: the winner, test rows, accuracy to 3 places (half up) and exact AUC."""
-    preds = winner_test_predictions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """Per segment: the winner, test rows, accuracy to 3 places (half up) and exact AUC.
+
+    Accuracy and AUC are taken over the test rows that carry a label, as in
+    the leaderboard; ``rows`` counts every test row.
+    """
+    preds = _winner_predictions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         names = winners(spark, data_dir)
         model_names = spark.createDataFrame(list(names.items()), "segment string, model string")

@@ -411,3 +411,14 @@ FEATURE_TABLES_SQL = with_model(
   percent_unique, seconds_per_song, spend_time_perday, spend_unique_perday, spend_num_100_perday
 FROM (SELECT *, {_FEATURES} FROM model)"""
 )
+
+_PAYMENT_MONTH_RATES = f"""SELECT segment, CAST(year(transaction_date) AS INTEGER) AS payment_year,
+  CAST(month(transaction_date) AS INTEGER) AS payment_month, {_RATE}
+FROM model GROUP BY ALL"""
+CHURN_RATE_BY_PAYMENT_MONTH_SQL = with_model(_PAYMENT_MONTH_RATES)
+PAYMENT_MONTH_RATE_BANDS_SQL = with_model(
+    f"""SELECT segment, payment_year, count(*) AS months, avg(churn_percentage) AS mean_rate,
+  CASE WHEN count(*) >= 2 THEN avg(churn_percentage) - {_Z95} * stddev_samp(churn_percentage) / sqrt(count(*)) END AS lower,
+  CASE WHEN count(*) >= 2 THEN avg(churn_percentage) + {_Z95} * stddev_samp(churn_percentage) / sqrt(count(*)) END AS upper
+FROM ({_PAYMENT_MONTH_RATES}) WHERE payment_year IS NOT NULL GROUP BY segment, payment_year"""
+)

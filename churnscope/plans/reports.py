@@ -138,3 +138,20 @@ def rule_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model_tables(spark, data_dir).withColumn("prediction", rule_prediction())
     return metrics.prediction_agreement(scored)
+
+
+def churn_rate_by_payment_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate of each segment by year and month of the latest payment (NULL date its own group)."""
+    model = model_tables(spark, data_dir)
+    keys = [
+        "segment",
+        F.year("transaction_date").alias("payment_year"),
+        F.month("transaction_date").alias("payment_month"),
+    ]
+    return profiling.rate_by_group(model, keys)
+
+
+def payment_month_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and latest-payment year: months, mean monthly churn rate and its 95% band."""
+    rates = churn_rate_by_payment_month(spark, data_dir)
+    return profiling.period_rate_bands(rates, "payment_year")
