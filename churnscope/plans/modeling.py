@@ -615,6 +615,15 @@ def batch_churn_scores(spark: SparkSession, data_dir: str, out: str | None = Non
 # ---------------------------------------------------------------- whole-table training
 
 
+def index_label(df: DataFrame, column: str, output: str = "label", order: str = "frequencyDesc") -> DataFrame:
+    """Map label values to indices with an explicit order (most frequent first by default).
+
+    The churn models themselves fix churn as class 1 and do not use this.
+    """
+    indexer = StringIndexer(inputCol=column, outputCol=output, stringOrderType=order, handleInvalid="keep")
+    return indexer.fit(df).transform(df)
+
+
 def table_pipeline(df: DataFrame, label: str, exclude: list[str], seed: int = SEED) -> Pipeline:
     """A boosted-tree pipeline built from the table's schema, naming only the label.
 
