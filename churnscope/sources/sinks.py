@@ -18,7 +18,9 @@ def shared_dir(spark: SparkSession) -> str:
     would not be shared.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder, not the per-application sub-folder Spark makes inside it,
+    # so later sessions find what earlier ones wrote.
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
