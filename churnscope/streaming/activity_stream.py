@@ -59,8 +59,9 @@ def start_activity_stream(
     totals = filter_date_range(logs, start, end).groupBy(KEY).agg(*activity_aggregates()).select(ACTIVITY_COLUMNS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        old = keyed_table.previous_version(spark, table_root, batch_id, TOTALS_SCHEMA)
-        keyed_table.write_version(keyed_table.merge_by_key(old, batch, KEY), table_root, batch_id)
+        keyed_table.apply_batch(
+            spark, table_root, batch_id, TOTALS_SCHEMA, lambda old: keyed_table.merge_by_key(old, batch, KEY)
+        )
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -64,3 +64,12 @@ def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame
 def merge_by_key(old: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Rows of ``updates`` replace the rows of ``old`` with the same key (an upsert)."""
     return old.join(updates.select(key), key, "left_anti").unionByName(updates)
+
+
+def apply_batch(spark: SparkSession, root: str, batch_id: int, schema: StructType, merge) -> None:
+    """Write version ``batch_id`` as ``merge(previous committed version)``.
+
+    Replaying a batch id recomputes the same version from the same
+    predecessor, so a batch that ran before a stop is not counted twice.
+    """
+    write_version(merge(previous_version(spark, root, batch_id, schema)), root, batch_id)

@@ -127,8 +127,7 @@ def start_payment_state_stream(
     payments = reader.parquet(folder).select(KEY, "transaction_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        old = keyed_table.previous_version(spark, table_root, batch_id, STATE_SCHEMA)
-        keyed_table.write_version(merge_batch(old, batch), table_root, batch_id)
+        keyed_table.apply_batch(spark, table_root, batch_id, STATE_SCHEMA, lambda old: merge_batch(old, batch))
 
     writer = payments.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

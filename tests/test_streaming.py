@@ -67,3 +67,20 @@ def test_payment_state_equals_batch_after_restart(spark, odd_dir):
         _publish(f)
     start_payment_state_stream(spark, incoming, table, checkpoint, max_files_per_trigger=1).awaitTermination()
     check_against_sql(read_payment_state(spark, table), odd_dir, PAYMENT_STATE_SQL)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, small_dir):
+    from churnscope.streaming import keyed_table
+    from churnscope.streaming.payment_state import STATE_SCHEMA, merge_batch, state_report
+
+    root = os.path.join(tempfile.mkdtemp(prefix="churnscope-stream-"), "table")
+    payments = load_table(spark, small_dir, "payments").select("msno", "transaction_date")
+    first, second = payments.randomSplit([0.5, 0.5], seed=3)
+    keyed_table.apply_batch(spark, root, 0, STATE_SCHEMA, lambda old: merge_batch(old, first))
+    keyed_table.apply_batch(spark, root, 1, STATE_SCHEMA, lambda old: merge_batch(old, second))
+    once = [tuple(r) for r in state_report(keyed_table.read_latest(spark, root, STATE_SCHEMA)).collect()]
+    # The same batch id runs again, as after a stop between writing and committing the offset.
+    keyed_table.apply_batch(spark, root, 1, STATE_SCHEMA, lambda old: merge_batch(old, second))
+    again = [tuple(r) for r in state_report(keyed_table.read_latest(spark, root, STATE_SCHEMA)).collect()]
+    assert sorted(once, key=str) == sorted(again, key=str)
+    check_against_sql(state_report(keyed_table.read_latest(spark, root, STATE_SCHEMA)), small_dir, PAYMENT_STATE_SQL)
