@@ -163,8 +163,31 @@ def segment_inputs(segment: str) -> list[str]:
 
 def fill_values(train: DataFrame, inputs: list[str]) -> dict[str, float]:
     """Training means of every input (0 for a column without values), from one aggregate."""
-    row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in inputs]).collect()[0]
-    return {c: (0.0 if row[c] is None or math.isnan(row[c]) else float(row[c])) for c in inputs}
+    return training_stats(train, inputs)[0]
+
+
+def training_stats(train: DataFrame, inputs: list[str]) -> tuple[dict[str, float], int]:
+    """Fill values and the row count of the training rows, from one aggregate."""
+    row = train.agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.avg(F.col(c).cast("double")).alias(c) for c in inputs]
+    ).collect()[0]
+    fills = {c: (0.0 if row[c] is None or math.isnan(row[c]) else float(row[c])) for c in inputs}
+    return fills, int(row["__rows"])
+
+
+# Training rows per partition of the cached training vectors.
+ROWS_PER_PARTITION = 200_000
+
+
+def in_stable_order(df: DataFrame, rows: int, key: str = "msno") -> DataFrame:
+    """Hash-partition on the key into a size-derived number of partitions and sort each by the key.
+
+    Shuffled rows arrive in whatever order map tasks finish; seeded
+    estimators that sample rows per partition (random forests) only repeat
+    exactly on a fixed layout, so training data gets one.
+    """
+    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    return df.repartition(parts, key).sortWithinPartitions(key)
 
 
 def filled_inputs(df: DataFrame, fills: dict[str, float]) -> list[Column]:
@@ -208,8 +231,8 @@ def _prepare_segment(spark: SparkSession, data_dir: str, segment: str):
     rows = _labelled_features(spark, data_dir).where(F.col("segment") == F.lit(segment))
     inputs = segment_inputs(segment)
     train = rows.where(F.col("split") == "train").withColumn("fold", fold_index())
-    fills = fill_values(train, inputs)
-    return rows, inputs, fills, train
+    fills, count = training_stats(train, inputs)
+    return rows, inputs, fills, in_stable_order(train, count)
 
 
 def select_segment(
@@ -279,6 +302,9 @@ def select_models(
         return out
 
 
+# Version of the training-data preparation; saved selections of another version are not reused.
+SELECTION_LAYOUT = "v2"
+
 MODEL_CLASSES = {
     "decision_tree": DecisionTreeClassificationModel,
     "random_forest": RandomForestClassificationModel,
@@ -310,7 +336,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names=("members", "pay
 
 
 def selection_store(spark: SparkSession, data_dir: str) -> str:
-    return output_path(spark, f"model_selection/{input_fingerprint(spark, data_dir)}")
+    return output_path(spark, f"model_selection/{SELECTION_LAYOUT}-{input_fingerprint(spark, data_dir)}")
 
 
 def _save_result(spark: SparkSession, root: str, sel: SegmentSelection, res: FamilyResult) -> None:
@@ -469,10 +495,11 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
                 r["model"]: r
                 for r in metrics.classification_metrics(scored, LABEL, "prediction", ["segment", "model"]).collect()
             }
+            aucs = {
+                r["model"]: r["auc"]
+                for r in metrics.roc_auc_by_group(scored, LABEL, "score", ["segment", "model"]).collect()
+            }
             for name in FAMILY_ORDER:
-                auc_df = metrics.roc_auc(spark, scored.where(F.col("model") == name), [seg], LABEL, "score")
-                auc_rows = auc_df.collect()
-                auc = auc_rows[0]["auc"] if auc_rows else None
                 c = cls.get(name)
                 rows.append(
                     [
@@ -482,7 +509,7 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
                         c["precision"] if c else None,
                         c["recall"] if c else None,
                         c["f1"] if c else None,
-                        auc,
+                        aucs.get(name),
                         False,
                         _params_text(sel.results[name]),
                     ]
@@ -553,20 +580,16 @@ def winner_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     Accuracy and AUC are taken over the test rows that carry a label, as in
     the leaderboard; ``rows`` counts every test row.
     """
-    preds = _winner_predictions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        names = winners(spark, data_dir)
-        model_names = spark.createDataFrame(list(names.items()), "segment string, model string")
-        acc = preds.groupBy("segment").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.round(F.avg((F.col("prediction") == F.col(LABEL)).cast("double")), 3).alias("accuracy"),
-        )
-        auc = metrics.roc_auc(spark, preds, list(names), LABEL, "score").select("segment", "auc")
-        out = model_names.join(acc, "segment").join(auc, "segment", "left")
-        result = out.select("segment", "model", "rows", "accuracy", "auc")
-        return spark.createDataFrame(result.collect(), result.schema)
-    finally:
-        preds.unpersist()
+    preds = _winner_predictions(spark, data_dir)
+    names = winners(spark, data_dir)
+    model_names = spark.createDataFrame(list(names.items()), "segment string, model string")
+    acc = preds.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.round(F.avg((F.col("prediction") == F.col(LABEL)).cast("double")), 3).alias("accuracy"),
+    )
+    auc = metrics.roc_auc_by_group(preds, LABEL, "score", "segment").select("segment", "auc")
+    out = model_names.join(acc, "segment").join(auc, "segment", "left")
+    return out.select("segment", "model", "rows", "accuracy", "auc")
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

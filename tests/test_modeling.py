@@ -123,3 +123,18 @@ def test_saved_selection_loads_back(spark, medium_dir, scratch_dir):
     finally:
         data.unpersist()
     assert modeling._load_result(spark, scratch_dir, "city", SMALL_TREE) is None
+
+
+def test_random_forest_repeats_across_recomputed_inputs(spark, medium_dir):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    family = modeling.Family(
+        "random_forest",
+        lambda: RandomForestClassifier(seed=modeling.SEED),
+        [("num_trees", "numTrees", [5]), ("max_depth", "maxDepth", [3])],
+    )
+    scores = []
+    for _ in range(2):
+        data, _ = modeling.training_vectors(spark, medium_dir, "member")
+        scores.append(modeling.tune_family(data, family, parallelism=4).cv_f1)
+    assert scores[0] == scores[1]

@@ -105,3 +105,22 @@ def test_crosstab_keeps_other_values_in_total(spark):
     df = spark.createDataFrame(rows, "segment string, is_cancel int, is_auto_renew int, is_churn int")
     got = profiling.flag_crosstab(df, ["is_cancel", "is_auto_renew", "is_churn"], ["is_auto_renew", "is_churn"]).collect()
     assert sorted((r.is_cancel, r["count"], r.percentage) for r in got) == [(0, 2, 50.0), (1, 1, 25.0)]
+
+
+def test_roc_auc_matches_mllib_on_continuous_scores(spark):
+    import random
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rnd = random.Random(11)
+    rows = []
+    for g in ("a", "b"):
+        for _ in range(3000):
+            label = rnd.random() < 0.3
+            rows.append((g, int(label), round(rnd.gauss(0.6 if label else 0.4, 0.2), 3)))
+    df = spark.createDataFrame(rows, "segment string, is_churn int, score double")
+    got = {r.segment: r.auc for r in metrics.roc_auc_by_group(df, buckets=16).collect()}
+    for g in ("a", "b"):
+        part = df.where(f"segment = '{g}'").selectExpr("CAST(is_churn AS DOUBLE) AS label", "score")
+        want = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(part)
+        assert got[g] == pytest.approx(want, abs=1e-12)
