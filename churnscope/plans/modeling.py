@@ -475,8 +475,16 @@ def _params_text(res: FamilyResult) -> str:
     return ", ".join(f"{k}={v}" for k, v in point.items())
 
 
-def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy, weighted precision, recall, F1 and AUC per segment and family, with the winner."""
+def leaderboard(spark: SparkSession, data_dir: str, select_on: str = "test") -> DataFrame:
+    """Held-out accuracy, weighted precision, recall, F1 and AUC per segment and family, with the winner.
+
+    The winner has the highest held-out F1 (``select_on="test"``), or the
+    highest cross-validated F1 of its chosen grid point (``"cv"``), which
+    leaves the held-out rows untouched by the choice; the first family in
+    order wins ties.
+    """
+    if select_on not in ("test", "cv"):
+        raise ValueError("select_on must be 'test' or 'cv'")
     rows = []
     selections = select_models(spark, data_dir)
     for seg in SEGMENTS:
@@ -518,7 +526,11 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             test.unpersist()
         seg_rows = [r for r in rows if r[0] == seg]
-        best = max(range(len(seg_rows)), key=lambda i: ((seg_rows[i][5] or 0.0), -i))
+        if select_on == "cv":
+            cv = [sel.results[n].cv_f1[sel.results[n].chosen] for n in FAMILY_ORDER]
+            best = max(range(len(cv)), key=lambda i: (cv[i], -i))
+        else:
+            best = max(range(len(seg_rows)), key=lambda i: ((seg_rows[i][5] or 0.0), -i))
         seg_rows[best][7] = True
     schema = StructType(
         [
