@@ -394,18 +394,22 @@ def _tune_all(work, parallelism: int) -> None:
         model = est.fit(train, pm)
         return evaluator.evaluate(model.transform(valid))
 
+    def in_thread(data, fn):
+        # Worker threads carry the session's job tags and local properties.
+        return inheritable_thread_target(data.sparkSession)(fn)
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         futures = {}
         for p, (_, data, _, est, grid) in enumerate(plans):
             for i, pm in enumerate(grid):
                 for k in range(NUM_FOLDS):
-                    futures[(p, i, k)] = pool.submit(inheritable_thread_target(data.sparkSession)(fold_fit), data, est, pm, k)
+                    futures[(p, i, k)] = pool.submit(in_thread(data, fold_fit), data, est, pm, k)
         scores = {key: f.result() for key, f in futures.items()}
         refits = {}
         for p, (_, data, _, est, grid) in enumerate(plans):
             avg = [sum(scores[(p, i, k)] for k in range(NUM_FOLDS)) / NUM_FOLDS for i in range(len(grid))]
             best = max(range(len(avg)), key=lambda i: (avg[i], -i))
-            refits[p] = (avg, best, pool.submit(inheritable_thread_target(data.sparkSession)(est.fit), data, grid[best]))
+            refits[p] = (avg, best, pool.submit(in_thread(data, est.fit), data, grid[best]))
         for p, (sel, _, family, _, grid) in enumerate(plans):
             avg, best, fut = refits[p]
             points = []
