@@ -96,3 +96,21 @@ def test_duplicate_members_are_counted_once(spark):
     members, labels, _ = _tables(spark)
     doubled = members.unionByName(members)
     assert mem.clean_members(doubled, labels).count() == len(HISTORIES)
+
+
+def test_ambiguity_reasons(spark):
+    from churnscope.operators import quality
+
+    members, labels, payments = _tables(spark)
+    # A second, different profile row for one subscriber makes its member rows repeat.
+    extra = spark.createDataFrame([("normal", 5, 31, "male", 7, 20150101)], members.schema)
+    members = members.unionByName(extra)
+    clean = mem.typed_members(mem.labelled_members(members, labels))
+    snap = hist.subscriber_snapshot(clean, payments)
+    got = {r.msno: r for r in quality.ambiguous_subscribers(snap, clean, payments).collect()}
+    assert set(got) == {"tie_same", "tie_prev", "tie_expiry", "all_undated", "normal"}
+    assert got["tie_same"].latest_tie and not got["tie_same"].previous_tie
+    assert got["tie_prev"].previous_tie and not got["tie_prev"].latest_tie
+    assert got["tie_expiry"].latest_tie and got["all_undated"].latest_tie
+    assert got["normal"].member_repeat and got["normal"].snapshot_rows == 2
+    assert not any(got[k].member_repeat for k in got if k != "normal")
