@@ -141,36 +141,41 @@ def activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_table_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts after each preparation step, per segment, in one pass per step.
-
-    Each count is an aggregate grouped by segment; the results are joined on
-    the segment (two rows each), so nothing is collected.
+    """Row counts after each preparation step, per segment.
+
+    Snapshot rows are rolled up level by level: (segment, subscriber,
+    payment date, expiry) groups, then (segment, subscriber, payment date),
+    then (segment, subscriber).  Every level groups by a key that starts with
+    the subscriber, so all of them reuse the snapshot's partitioning, and the
+    duplicate groups, ambiguous subscribers and clean rows all come from that
+    one chain.  Only the final per-segment totals are exchanged.
     """
-    from churnscope.operators import quality
-
     prep = prepare_from(spark, data_dir)
     snap = prep.snapshot
-    model = prep.model_table()
-    amb = quality.ambiguous_pairs(snap)
-
-    def count_by_segment(df: DataFrame, name: str, cond=None) -> DataFrame:
-        agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
-        return df.groupBy("segment").agg(agg.alias(name))
-
+    by_dates = snap.groupBy("segment", "msno", "transaction_date", "membership_expire_date").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    by_day = by_dates.groupBy("segment", "msno", "transaction_date").agg(
+        F.sum("_n").alias("_n"), F.count_if(F.col("_n") > 1).alias("_a")
+    )
+    by_sub = by_day.groupBy("segment", "msno").agg(
+        F.sum("_n").alias("_n"), F.sum("_a").alias("_a"), F.count_if(F.col("_n") > 1).alias("_b")
+    )
+    snapshot_stats = by_sub.groupBy("segment").agg(
+        F.sum("_n").alias("snapshot_rows"),
+        F.count_if(F.col("_n") > 1).alias("ambiguous_subscribers"),
+        F.sum("_a").alias("noise_a_groups"),
+        F.sum("_b").alias("noise_b_groups"),
+        F.count_if(F.col("_n") == 1).alias("clean_rows"),
+    )
+    members = prep.clean_members.groupBy("segment").agg(F.count(F.lit(1)).alias("labelled_members"))
+    model = prep.model_table().groupBy("segment").agg(
+        F.count(F.lit(1)).alias("model_rows"), F.count_if(F.col("is_churn") == 1).alias("churned")
+    )
     segments = spark.createDataFrame([("city",), ("member",)], "segment string")
-    parts = [
-        count_by_segment(prep.clean_members, "labelled_members"),
-        count_by_segment(snap, "snapshot_rows"),
-        count_by_segment(amb, "ambiguous_subscribers"),
-        count_by_segment(quality.duplicate_date_groups(snap), "noise_a_groups"),
-        count_by_segment(quality.duplicate_payment_day_groups(snap), "noise_b_groups"),
-        count_by_segment(hist.clean_snapshot(snap), "clean_rows"),
-        count_by_segment(model, "model_rows"),
-        count_by_segment(model, "churned", F.col("is_churn") == 1),
-    ]
-    out = segments
-    for p in parts:
-        out = out.join(p, "segment", "left")
+    out = segments.join(members, "segment", "left").join(snapshot_stats, "segment", "left").join(
+        model, "segment", "left"
+    )
     names = [
         "labelled_members",
         "snapshot_rows",
