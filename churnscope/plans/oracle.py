@@ -422,3 +422,19 @@ PAYMENT_MONTH_RATE_BANDS_SQL = with_model(
   CASE WHEN count(*) >= 2 THEN avg(churn_percentage) + {_Z95} * stddev_samp(churn_percentage) / sqrt(count(*)) END AS upper
 FROM ({_PAYMENT_MONTH_RATES}) WHERE payment_year IS NOT NULL GROUP BY segment, payment_year"""
 )
+
+_GAP_EDGES = [0, 1, 8, 15, 32, 61, 91, 181, 366]
+_GAP = "date_diff('day', exp_last, transaction_date)"
+_GAP_BUCKET = (
+    f"CASE WHEN {_GAP} IS NULL THEN NULL "
+    + " ".join(f"WHEN {_GAP} >= {e} THEN {i + 1}" for i, e in reversed(list(enumerate(_GAP_EDGES))))
+    + " ELSE 0 END"
+)
+RENEWAL_GAP_DISTRIBUTION_SQL = with_model(
+    f"""SELECT segment, bucket,
+  CAST(list_extract([NULL, {', '.join(str(float(e)) for e in _GAP_EDGES)}], bucket + 1) AS DOUBLE) AS lower_days,
+  CAST(list_extract([{', '.join(str(float(e)) for e in _GAP_EDGES)}, NULL], bucket + 1) AS DOUBLE) AS upper_days,
+  count(*) AS subscribers, count(*) FILTER (WHERE is_churn = 1) AS churn_count,
+  {pct("count(*) FILTER (WHERE is_churn = 1)", "count(*)")} AS churn_percentage
+FROM (SELECT *, {_GAP_BUCKET} AS bucket FROM model) GROUP BY segment, bucket"""
+)

@@ -155,3 +155,33 @@ def payment_month_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment and latest-payment year: months, mean monthly churn rate and its 95% band."""
     rates = churn_rate_by_payment_month(spark, data_dir)
     return profiling.period_rate_bands(rates, "payment_year")
+
+
+# Day edges of the renewal-gap bands: days from the previous expiry to the latest payment.
+RENEWAL_GAP_EDGES = [0, 1, 8, 15, 32, 61, 91, 181, 366]
+
+
+def renewal_gap_distribution(spark: SparkSession, data_dir: str, edges=RENEWAL_GAP_EDGES) -> DataFrame:
+    """Subscribers and churn per band of days between the previous expiry and the latest payment.
+
+    Negative gaps are early renewals (bucket 0); bucket ``b`` holds gaps with
+    ``b`` edges at or below them; subscribers without a previous expiry form
+    the NULL bucket.  The 31-day late-renewal flag sits at the 32-day edge.
+    """
+    from churnscope.functions.numeric import bucket_bounds
+
+    model = model_tables(spark, data_dir)
+    gap = F.datediff("transaction_date", "exp_last")
+    rates = profiling.rate_by_group(model, ["segment", bucket_index(gap, edges).alias("bucket")])
+    bounds = bucket_bounds(edges)
+    lower = F.element_at(F.array(*[F.lit(lo).cast("double") for _, lo, _ in bounds]), F.col("bucket") + 1)
+    upper = F.element_at(F.array(*[F.lit(hi).cast("double") for _, _, hi in bounds]), F.col("bucket") + 1)
+    return rates.select(
+        "segment",
+        "bucket",
+        lower.alias("lower_days"),
+        upper.alias("upper_days"),
+        F.col("total_count").alias("subscribers"),
+        "churn_count",
+        "churn_percentage",
+    )
