@@ -227,8 +227,9 @@ def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(feature_tables(spark, data_dir)).where(F.col(LABEL).isNotNull())
 
 
-def _prepare_segment(spark: SparkSession, data_dir: str, segment: str):
-    rows = _labelled_features(spark, data_dir).where(F.col("segment") == F.lit(segment))
+def _prepare_segment(spark: SparkSession, data_dir: str, segment: str, features: DataFrame | None = None):
+    features = features if features is not None else _labelled_features(spark, data_dir)
+    rows = features.where(F.col("segment") == F.lit(segment))
     inputs = segment_inputs(segment)
     train = rows.where(F.col("split") == "train").withColumn("fold", fold_index())
     fills, count = training_stats(train, inputs)
@@ -267,6 +268,15 @@ def select_models(
         out: dict[str, SegmentSelection] = {}
         work = []
         cached = []
+        # The labelled feature table is built once and shared by every segment's
+        # statistics and training vectors, instead of re-running the preparation.
+        shared: list[DataFrame] = []
+
+        def features() -> DataFrame:
+            if not shared:
+                shared.append(_labelled_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK))
+            return shared[0]
+
         for seg in segments:
             key = (spark.sparkContext.applicationId, data_dir, seg)
             sel = _CACHE.get(key)
@@ -282,10 +292,11 @@ def select_models(
             if sel is not None and not missing:
                 out[seg] = sel
                 continue
-            _, inputs, fills, train = _prepare_segment(spark, data_dir, seg)
+            _, inputs, fills, train = _prepare_segment(spark, data_dir, seg, features())
             if sel is None:
                 sel = SegmentSelection(seg, inputs, fills)
             data = assemble(train, sel.fills, ["msno", "fold"]).persist(StorageLevel.MEMORY_AND_DISK)
+            data.count()
             cached.append(data)
             out[seg] = sel
             work += [(sel, data, FAMILIES[name]) for name in missing]
@@ -295,7 +306,7 @@ def select_models(
                 for sel, _, family in work:
                     _save_result(spark, root, sel, sel.results[family.name])
         finally:
-            for d in cached:
+            for d in cached + shared:
                 d.unpersist()
         for seg, sel in out.items():
             _CACHE[(spark.sparkContext.applicationId, data_dir, seg)] = sel
