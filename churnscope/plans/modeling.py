@@ -51,6 +51,7 @@ from pyspark.sql.types import (
 )
 
 from churnscope.functions.codes import CITY_SEGMENT, SEGMENTS
+from churnscope.functions.numeric import percentage
 from churnscope.operators import metrics
 from churnscope.plans.features import MODEL_INPUTS, feature_tables
 from churnscope.sources.sinks import output_path, write_parquet
@@ -640,7 +641,7 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("within_95", F.col("cumulative") <= F.lit(0.95))
 
 
-def batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_scores(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every feature row (labelled or not) scored by its segment's winning model."""
     feats = feature_tables(spark, data_dir)
     out = None
@@ -648,9 +649,9 @@ def batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         sel = select_segment(spark, data_dir, seg)
         res = sel.results[name]
         rows = feats.where(F.col("segment") == F.lit(seg))
-        filled = rows.select("segment", "msno", *filled_inputs(rows, sel.fills))
+        filled = rows.select("segment", "msno", *keep, *filled_inputs(rows, sel.fills))
         vec = VectorAssembler(inputCols=list(sel.fills), outputCol="features").transform(filled)
-        s = score_rows(res.model, res.family, vec, ["segment", "msno"])
+        s = score_rows(res.model, res.family, vec, ["segment", "msno", *keep])
         out = s if out is None else out.unionByName(s)
     return out
 
@@ -662,6 +663,34 @@ def batch_churn_scores(spark: SparkSession, data_dir: str, out: str | None = Non
     return spark.read.parquet(path).select("segment", "msno", "prediction", "prob_1", "score")
 
 
+def churn_score_bands(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Calibration of the winning models: observed churn per band of predicted score.
+
+    Each segment's scores are cut at approximate ``bands``-quantiles (a score
+    equal to a cut point falls in the lower band); per band the report gives
+    subscribers, labelled subscribers, churners, the churn percentage and the
+    score range and mean.  Rising churn across bands means the ranking works.
+    """
+    scored = batch_scores(spark, data_dir, keep=(LABEL,))
+    qs = [i / bands for i in range(1, bands)]
+    cuts = scored.groupBy("segment").agg(F.percentile_approx("score", qs, 10000).alias("_cuts"))
+    banded = scored.join(cuts, "segment").withColumn(
+        "band", (F.lit(1) + F.size(F.filter("_cuts", lambda c: c < F.col("score")))).cast("int")
+    )
+    return (
+        banded.groupBy("segment", "band")
+        .agg(
+            F.count(F.lit(1)).alias("subscribers"),
+            F.count(LABEL).alias("labelled"),
+            F.count_if(F.col(LABEL) == 1).alias("churned"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+            F.avg("score").alias("mean_score"),
+        )
+        .withColumn("churn_percentage", percentage("churned", "labelled"))
+    )
+
+
 # ---------------------------------------------------------------- whole-table training
 
 
