@@ -438,3 +438,8 @@ RENEWAL_GAP_DISTRIBUTION_SQL = with_model(
   {pct("count(*) FILTER (WHERE is_churn = 1)", "count(*)")} AS churn_percentage
 FROM (SELECT *, {_GAP_BUCKET} AS bucket FROM model) GROUP BY segment, bucket"""
 )
+
+CHURN_RATE_BY_PLAN_AND_METHOD_SQL = with_model(
+    f"SELECT segment, payment_plan_days, payment_method_id, {_RATE} FROM model "
+    "GROUP BY segment, payment_plan_days, payment_method_id"
+)

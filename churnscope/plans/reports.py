@@ -185,3 +185,8 @@ def renewal_gap_distribution(spark: SparkSession, data_dir: str, edges=RENEWAL_G
         "churn_count",
         "churn_percentage",
     )
+
+
+def churn_rate_by_plan_and_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per segment by plan length and payment method together (NULLs are groups)."""
+    return profiling.rate_by_group(model_tables(spark, data_dir), ["segment", "payment_plan_days", "payment_method_id"])

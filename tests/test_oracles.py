@@ -57,6 +57,10 @@ CASES = {
     "rule_prediction_agreement": (reports.rule_prediction_agreement, oracle.RULE_PREDICTION_AGREEMENT_SQL),
     "churn_rate_by_payment_month": (reports.churn_rate_by_payment_month, oracle.CHURN_RATE_BY_PAYMENT_MONTH_SQL),
     "payment_month_rate_bands": (reports.payment_month_rate_bands, oracle.PAYMENT_MONTH_RATE_BANDS_SQL),
+    "churn_rate_by_plan_and_method": (
+        reports.churn_rate_by_plan_and_method,
+        oracle.CHURN_RATE_BY_PLAN_AND_METHOD_SQL,
+    ),
     "renewal_gap_distribution": (reports.renewal_gap_distribution, oracle.RENEWAL_GAP_DISTRIBUTION_SQL),
     "payment_features": (features.payment_features, oracle.PAYMENT_FEATURES_SQL),
     "usage_features": (features.usage_features, oracle.USAGE_FEATURES_SQL),
