@@ -148,10 +148,12 @@ def feature_table_of(model: DataFrame) -> DataFrame:
 
 
 def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment and registration features per model-table row."""
     return payment_features_of(model_tables(spark, data_dir))
 
 
 def usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage features per model-table row: inactive days, total plays, per-play and per-day ratios."""
     return usage_features_of(model_tables(spark, data_dir))
 
 

@@ -35,18 +35,22 @@ def previous_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled members in city 1, all labelled members, and city 1's share in percent."""
     return mem.city_segment_share(prepare_from(spark, data_dir).clean_members)
 
 
 def profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each (city, age, gender code, channel) profile among labelled members."""
     return mem.profile_counts(prepare_from(spark, data_dir).clean_members)
 
 
 def top_profiles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten most frequent demographic profiles among labelled members."""
     return mem.top_groups(mem.profile_counts(prepare_from(spark, data_dir).clean_members), k)
 
 
 def main_segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct labelled members outside city 1 (NULL cities included): the main modelling segment."""
     clean = prepare_from(spark, data_dir).clean_members.select(mem.CLEAN_MEMBER_COLUMNS)
     return mem.main_segment_members(clean)
 
@@ -58,6 +62,7 @@ def ambiguous_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ambiguous_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All snapshot rows of ambiguous subscribers, each as often as it occurs."""
     return quality.ambiguous_snapshot_rows(prepare_from(spark, data_dir).snapshot)
 
 
@@ -67,10 +72,12 @@ def entity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_date_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot groups sharing segment, subscriber, payment date and expiry, with their sizes."""
     return quality.duplicate_date_groups(prepare_from(spark, data_dir).snapshot)
 
 
 def duplicate_payment_day_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot groups sharing segment, subscriber and payment date, with their sizes."""
     return quality.duplicate_payment_day_groups(prepare_from(spark, data_dir).snapshot)
 
 

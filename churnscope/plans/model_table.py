@@ -121,22 +121,27 @@ def cutoff_model_tables_job(
 
 
 def labelled_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot row with usage totals and the label, before ambiguous histories are removed."""
     return prepare_from(spark, data_dir).labelled_activity()
 
 
 def clean_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled subscribers' distinct profile rows with typed dates, a gender code and a segment."""
     return prepare_from(spark, data_dir).clean_members.select(mem.CLEAN_MEMBER_COLUMNS)
 
 
 def subscriber_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean member row with its latest payment(s) and the previous expiry; ties give several rows."""
     return prepare_from(spark, data_dir).snapshot.select(hist.SNAPSHOT_COLUMNS)
 
 
 def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows of subscribers with exactly one snapshot row in their segment."""
     return hist.clean_snapshot(prepare_from(spark, data_dir).snapshot).select(hist.SNAPSHOT_COLUMNS)
 
 
 def activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's listening totals over the January 2017 usage window."""
     return act.activity_totals(load_tables(spark, data_dir, ["user_logs"])["user_logs"])
 
 

@@ -451,18 +451,22 @@ def tuning_report(spark: SparkSession, data_dir: str, family_name: str) -> DataF
 
 
 def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated F1 of every decision-tree grid point per segment, and the chosen point."""
     return tuning_report(spark, data_dir, "decision_tree")
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated F1 of every random-forest grid point per segment, and the chosen point."""
     return tuning_report(spark, data_dir, "random_forest")
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated F1 of every boosted-trees grid point per segment, and the chosen point."""
     return tuning_report(spark, data_dir, "boosted_trees")
 
 
 def tune_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated F1 of every linear-SVM grid point per segment, and the chosen point."""
     return tuning_report(spark, data_dir, "linear_svm")
 
 
@@ -577,6 +581,7 @@ def winners(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def segment_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out metrics of the four tuned families per segment, with the winner marked."""
     return leaderboard(spark, data_dir)
 
 

@@ -51,16 +51,19 @@ def churn_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_risk_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registration channels whose churn rate is above the 95% band around the segment's mean channel rate."""
     rates = churn_rate_by_channel(spark, data_dir).select("segment", "registered_via", "churn_percentage")
     return profiling.high_risk_groups(rates)
 
 
 def high_risk_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment methods whose churn rate is above the 95% band around the segment's mean method rate."""
     rates = profiling.rate_by_group(model_tables(spark, data_dir), ["segment", "payment_method_id"])
     return profiling.high_risk_groups(rates.select("segment", "payment_method_id", "churn_percentage"))
 
 
 def churn_rate_by_registration_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate of each segment by registration year and month (NULL date its own group)."""
     model = model_tables(spark, data_dir)
     keys = [
         "segment",
@@ -71,6 +74,7 @@ def churn_rate_by_registration_month(spark: SparkSession, data_dir: str) -> Data
 
 
 def registration_month_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and registration year: months, mean monthly churn rate and its 95% band."""
     rates = churn_rate_by_registration_month(spark, data_dir)
     return profiling.period_rate_bands(rates, "registration_year")
 
@@ -88,16 +92,19 @@ def mean_interval_any_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No/Yes counts and shares of the churn, auto-renew and cancel flags per segment."""
     return profiling.flag_distribution(model_tables(spark, data_dir), ["is_churn", "is_auto_renew", "is_cancel"])
 
 
 def cancel_renew_churn_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each cancel, auto-renew and churn combination with its share of the segment."""
     return profiling.flag_crosstab(
         model_tables(spark, data_dir), ["is_cancel", "is_auto_renew", "is_churn"], ["is_auto_renew", "is_churn"]
     )
 
 
 def age_bucket_churn(spark: SparkSession, data_dir: str, edges=AGE_EDGES) -> DataFrame:
+    """Churn rate of each segment by age band (edges 18, 25, 35, 50, 65)."""
     model = model_tables(spark, data_dir)
     return profiling.rate_by_group(model, ["segment", bucket_index("bd", edges).alias("age_bucket")])
 
@@ -126,16 +133,19 @@ def rule_score() -> Column:
 
 
 def rule_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and label-weighted precision, recall and F1 of the stand-in rule per segment."""
     scored = model_tables(spark, data_dir).withColumn("prediction", rule_prediction())
     return metrics.classification_metrics(scored)
 
 
 def rule_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of the stand-in rule score per segment, ties counting one half."""
     scored = model_tables(spark, data_dir).select("segment", "is_churn", rule_score().alias("score"))
     return metrics.roc_auc(spark, scored, SEGMENTS)
 
 
 def rule_prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rows whose stand-in prediction equals the label, per segment."""
     scored = model_tables(spark, data_dir).withColumn("prediction", rule_prediction())
     return metrics.prediction_agreement(scored)
 
