@@ -443,3 +443,10 @@ CHURN_RATE_BY_PLAN_AND_METHOD_SQL = with_model(
     f"SELECT segment, payment_plan_days, payment_method_id, {_RATE} FROM model "
     "GROUP BY segment, payment_plan_days, payment_method_id"
 )
+
+CHURN_RATE_BY_USAGE_BAND_SQL = with_model(
+    f"""SELECT segment, usage_band, {_RATE} FROM (
+  SELECT *, CASE WHEN total_secs IS NULL THEN NULL WHEN total_secs < 0 THEN 0 WHEN total_secs >= 200000 THEN 11
+    ELSE CAST(floor(total_secs / 20000) AS INTEGER) + 1 END AS usage_band FROM model
+) GROUP BY segment, usage_band"""
+)

@@ -200,3 +200,10 @@ def renewal_gap_distribution(spark: SparkSession, data_dir: str, edges=RENEWAL_G
 def churn_rate_by_plan_and_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate per segment by plan length and payment method together (NULLs are groups)."""
     return profiling.rate_by_group(model_tables(spark, data_dir), ["segment", "payment_plan_days", "payment_method_id"])
+
+
+def churn_rate_by_usage_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per segment by band of January listening seconds (edges 0, 20000, ..., 200000)."""
+    model = model_tables(spark, data_dir)
+    edges = range_edges(LISTENING_START, LISTENING_END, LISTENING_STEP)
+    return profiling.rate_by_group(model, ["segment", bucket_index("total_secs", edges).alias("usage_band")])

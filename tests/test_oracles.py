@@ -61,6 +61,7 @@ CASES = {
         reports.churn_rate_by_plan_and_method,
         oracle.CHURN_RATE_BY_PLAN_AND_METHOD_SQL,
     ),
+    "churn_rate_by_usage_band": (reports.churn_rate_by_usage_band, oracle.CHURN_RATE_BY_USAGE_BAND_SQL),
     "renewal_gap_distribution": (reports.renewal_gap_distribution, oracle.RENEWAL_GAP_DISTRIBUTION_SQL),
     "payment_features": (features.payment_features, oracle.PAYMENT_FEATURES_SQL),
     "usage_features": (features.usage_features, oracle.USAGE_FEATURES_SQL),

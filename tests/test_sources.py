@@ -70,3 +70,13 @@ def test_operators_build_lazily(spark, small_dir):
     prep.model_table()
     prep.labelled_activity()
     assert len(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_orc_and_json_sources(spark, small_dir, scratch_dir):
+    members = load_table(spark, small_dir, "members")
+    members.write.orc(os.path.join(scratch_dir, "members.orc"))
+    members.write.json(os.path.join(scratch_dir, "members.json"))
+    for fmt in ("orc", "json"):
+        df = load_table(spark, scratch_dir, "members", fmt=fmt)
+        assert df.schema == members.schema or df.dtypes == members.dtypes
+        assert df.exceptAll(members).count() == 0 and members.exceptAll(df).count() == 0
