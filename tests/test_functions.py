@@ -88,3 +88,16 @@ def test_column_helpers_stay_in_the_jvm(spark):
     plan = df.select(parse_compact_date("d"), encode_category("g"), segment_of("c"), F.lit(1))._jdf
     text = plan.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_buckets_are_monotonic_and_match_a_count_of_edges(spark):
+    import random
+
+    rnd = random.Random(5)
+    edges = sorted({round(rnd.uniform(-50, 50), 1) for _ in range(7)})
+    values = [round(rnd.uniform(-80, 80), 1) for _ in range(300)] + edges
+    got = _values(spark, [(v,) for v in values], "x double", bucket_index("x", edges))
+    want = [sum(1 for e in edges if e <= v) for v in values]
+    assert got == want
+    pairs = sorted(zip(values, got))
+    assert all(a[1] <= b[1] for a, b in zip(pairs, pairs[1:]))
