@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm.storage import reliable
+
 FOLDS = 5
 
 
@@ -14,14 +16,6 @@ def is_held_out(id_column: str) -> Column:
     return F.crc32(F.col(id_column).cast("string")) % FOLDS == 0
 
 
-def reliable(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the folder that all executors share."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
-    return df.checkpoint()
-
-
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label_column: str, max_documents: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:

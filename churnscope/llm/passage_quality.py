@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -141,9 +142,10 @@ def _bags(sample: DataFrame) -> list[tuple[float, np.ndarray]]:
                 packed = [features[a:b].astype(np.float32).tobytes() for a, b in zip(rows[:-1], rows[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(packed)], names=["label", "bag"])
 
-    table = sample.mapInArrow(scan, "label double, bag binary").orderBy(F.xxhash64("bag"), "label").toArrow()
-    bags = (np.frombuffer(x.as_buffer(), np.float32).reshape(-1, FEATURES) for x in table["bag"])
-    return list(zip(table["label"].to_pylist(), bags))
+    table = sample.mapInArrow(scan, "label double, bag binary").toArrow()
+    # In an order of their own, so that training does not depend on the layout of the table.
+    rows = sorted(zip((crc32(x.as_buffer()) for x in table["bag"]), table["label"].to_pylist(), range(len(table))))
+    return [(label, np.frombuffer(table["bag"][i].as_buffer(), np.float32).reshape(-1, FEATURES)) for _, label, i in rows]
 
 
 def _joined(bags: list[tuple[float, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
