@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def reliable(df: DataFrame) -> DataFrame:
@@ -11,3 +12,14 @@ def reliable(df: DataFrame) -> DataFrame:
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(session.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
     return df.checkpoint()
+
+
+def keys_used_again(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that stand in more than one row.
+
+    The key is inverted twice, which keeps its value but not its partitioning:
+    a join then shuffles both sides, and Spark can split a partition in which
+    one key holds many of the rows.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    return counts.select(F.bitwise_not(F.bitwise_not(F.col(key))).alias(key), "uses")

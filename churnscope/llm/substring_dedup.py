@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm.storage import keys_used_again, reliable
 from churnscope.llm.text_hashing import WHITESPACE, WordBlock, hash_words, text_blocks
 
 _KEY, _TEXT = "__row", "__text"
@@ -107,28 +108,25 @@ def _window_rows(texts: DataFrame, min_words: int) -> DataFrame:
     return texts.mapInArrow(scan, f"window long, {_KEY} long, start int")
 
 
-def _repeated_ranges(rows: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """Starts of repeated windows as ranges: (row, first start, number of windows)."""
+def _matches(rows: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    """Per text the spans that are repeats as a whole, and those to compare window by window."""
     anchors = _anchor_rows(rows, min_words, anchor_words)
-    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("anchor")
-    seeds = anchors.join(shared, "anchor")
+    seeds = anchors.join(keys_used_again(anchors, "anchor").select("anchor"), "anchor")
     spans = seeds.groupBy("span").agg(
-        F.count(F.lit(1)).alias("uses"),
-        F.first("anchor").alias("anchor"),
-        F.min(F.struct(_KEY, "start", "windows")).alias("example"),
+        F.count(F.lit(1)).alias("uses"), F.first("anchor").alias("anchor"), F.min(F.struct(_KEY, "start")).alias("example")
     )
-    whole = seeds.join(spans.where("uses > 1").select("span"), "span").select(_KEY, "start", "windows")
-
-    differing = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    examples = (
-        spans.join(differing, "anchor")
-        .groupBy(F.col(f"example.{_KEY}").alias(_KEY))
-        .agg(F.collect_list(F.struct("example.start", "example.windows")).alias("spans"))
+    kinds = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    known = spans.join(kinds, "anchor").select("span", "uses", "kinds", "example")
+    range_ = F.struct("start", "windows")
+    compared = (F.col("kinds") > 1) & (F.col("example") == F.struct(_KEY, "start"))
+    return (
+        seeds.join(known, "span")
+        .groupBy(_KEY)
+        .agg(
+            F.collect_list(F.when(F.col("uses") > 1, range_)).alias("ranges"),
+            F.collect_list(F.when(compared, range_)).alias("spans"),
+        )
     )
-    windows = _window_rows(rows.join(examples, _KEY), min_words)
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("window")
-    partial = windows.join(again, "window").select(_KEY, "start", F.lit(1).alias("windows"))
-    return whole.unionByName(partial)
 
 
 def _without_ranges(texts: DataFrame, min_words: int) -> DataFrame:
@@ -166,7 +164,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     min_words: int = 35,
-    anchor_words: int = 16,
+    anchor_words: int = 10,
 ) -> DataFrame:
     """Each document without the passages of ``min_words`` words or more that occur elsewhere too.
 
@@ -185,12 +183,18 @@ def remove_repeated_passages(
     rows = documents.select(
         F.col(id_column), F.xxhash64(id_column, text_column).alias(_KEY), F.col(text_column).alias(_TEXT)
     )
-    ranges = (
-        _repeated_ranges(rows.select(_KEY, _TEXT), min_words, anchor_words)
+    matches = reliable(_matches(rows.select(_KEY, _TEXT), min_words, anchor_words))
+    # Both joins use the same shuffle of the texts.
+    windows = _window_rows(rows.join(matches.where(F.size("spans") > 0).select(_KEY, "spans"), _KEY), min_words)
+    partial = (
+        windows.join(keys_used_again(windows, "window").select("window"), "window")
         .groupBy(_KEY)
-        .agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
+        .agg(F.collect_list(F.struct("start", F.lit(1).alias("windows"))).alias("partial"))
+    )
+    found = matches.join(partial, _KEY, "left").select(
+        _KEY, F.concat("ranges", F.coalesce("partial", F.array().cast("array<struct<start:int,windows:int>>"))).alias("ranges")
     )
-    return _without_ranges(rows.join(ranges, _KEY, "left"), min_words)
+    return _without_ranges(rows.join(found, _KEY, "left"), min_words)
 
 
 def repeated_passages_job(spark, data_dir: str) -> DataFrame:
