@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shared_folder(session: SparkSession) -> str:
+    """The folder that all executors share: ``spark.checkpoint.dir``, or one in the warehouse where that is unset."""
+    context = session.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(session.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
+    return context.getCheckpointDir()
+
+
 def reliable(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the folder that all executors share (``spark.checkpoint.dir``)."""
-    session = df.sparkSession
-    if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
+    """``df`` computed once and kept in the shared folder."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def as_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new place in the shared folder and read again."""
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keys_used_again(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that stand in more than one row.
 
