@@ -106,7 +106,8 @@ def high_risk_groups(
     z = exact_z(level)
     w = Window.partitionBy(group)
     n = F.count(F.lit(1)).over(w)
-    mean = F.avg(rate).over(w)
+    # As decimals, so that the mean of equal rates is that rate and flags none of them.
+    mean = F.avg(F.col(rate).cast("decimal(20,12)")).over(w).cast("double")
     sd = F.stddev_samp(rate).over(w)
     out = rates.withColumns({"_n": n, "mean_rate": mean, "_sd": sd})
     half = F.lit(z) * F.col("_sd") / F.sqrt(F.col("_n").cast("double"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.numeric import flag, ratio, round2
 from churnscope.operators.activity import WINDOW_DAYS
 from churnscope.plans.model_table import model_tables
-from churnscope.sources.sinks import output_path, write_parquet
+from churnscope.sources.sinks import output_path, write_and_read
 
 # A renewal more than this many days after the previous expiry is late.
 RENEWAL_GAP_DAYS = 31
@@ -164,6 +164,5 @@ def feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_tables_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the feature table per segment (overwriting) and return what was written."""
-    path = out or output_path(spark, "feature_tables")
-    write_parquet(feature_tables(spark, data_dir), path, partition_by=["segment"])
-    return spark.read.parquet(path).select(FEATURE_TABLE_COLUMNS)
+    path = out or output_path(spark, "feature_tables", data_dir)
+    return write_and_read(feature_tables(spark, data_dir), path, ["segment"]).select(FEATURE_TABLE_COLUMNS)

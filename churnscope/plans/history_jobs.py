@@ -12,7 +12,8 @@ from churnscope.operators import history as hist
 from churnscope.operators import members as mem
 from churnscope.operators import quality
 from churnscope.plans.model_table import prepare_from
-from churnscope.sources.tables import load_table, load_tables, table_summary
+from churnscope.sources.schemas import TABLE_SCHEMAS
+from churnscope.sources.tables import load_table, load_tables, table_path, table_summary
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,8 @@ def duplicate_payment_day_groups(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def table_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count, column count and column types of the four raw tables."""
-    return table_summary(spark, load_tables(spark, data_dir))
+    """Row count, column count and column types of the four raw tables, as they are stored."""
+    return table_summary(spark, {name: spark.read.parquet(table_path(data_dir, name)) for name in TABLE_SCHEMAS})
 
 
 def date_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:

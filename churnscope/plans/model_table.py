@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from churnscope.operators import activity as act
 from churnscope.operators import history as hist
 from churnscope.operators import members as mem
-from churnscope.sources.sinks import output_path, write_parquet
+from churnscope.sources.sinks import output_path, write_and_read
 from churnscope.sources.tables import load_tables
 
 MODEL_COLUMNS = [
@@ -90,34 +90,23 @@ def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_from(spark, data_dir).model_table()
 
 
-def write_model_tables(df: DataFrame, path: str) -> str:
-    """Write one Parquet table per segment (``segment=<value>`` folders), overwriting."""
-    return write_parquet(df, path, partition_by=["segment"])
-
-
-def read_model_tables(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a written model table with its column order restored."""
-    return spark.read.parquet(path).select(MODEL_COLUMNS)
-
-
 def model_tables_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build the model tables, write them per segment and return the written table.
 
     Rerunning overwrites the same folders, so a job stopped midway is
     repaired by running it again.
     """
-    path = out or output_path(spark, "model_tables")
-    write_model_tables(model_tables(spark, data_dir), path)
-    return read_model_tables(spark, path)
+    path = out or output_path(spark, "model_tables", data_dir)
+    return write_and_read(model_tables(spark, data_dir), path, ["segment"]).select(MODEL_COLUMNS)
 
 
 def cutoff_model_tables_job(
     spark: SparkSession, data_dir: str, out: str | None = None, cutoff: int = act.WINDOW_END
 ) -> DataFrame:
     """Model tables with payments cut off at the end of the usage window, written per segment."""
-    path = out or output_path(spark, "cutoff_model_tables")
-    write_model_tables(prepare_from(spark, data_dir, payment_cutoff=cutoff).model_table(), path)
-    return read_model_tables(spark, path)
+    path = out or output_path(spark, "cutoff_model_tables", data_dir)
+    table = prepare_from(spark, data_dir, payment_cutoff=cutoff).model_table()
+    return write_and_read(table, path, ["segment"]).select(MODEL_COLUMNS)
 
 
 def labelled_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ from churnscope.functions.codes import CITY_SEGMENT, SEGMENTS
 from churnscope.functions.numeric import percentage
 from churnscope.operators import metrics
 from churnscope.plans.features import MODEL_INPUTS, feature_tables
-from churnscope.sources.sinks import output_path, write_parquet
+from churnscope.sources.sinks import output_path, write_and_read, write_parquet
 
 SEED = 42
 TRAIN_RATIO = 0.8
@@ -261,7 +261,7 @@ def select_models(
 
     Results are kept in memory for the session and saved under ``store``
     (by default a folder in the shared output folder named after a
-    fingerprint of the input files), so later jobs and later sessions over
+    fingerprint of the features and settings), so later jobs and later sessions over
     unchanged inputs load the chosen models instead of tuning again.
     """
     with _LOCK:
@@ -279,7 +279,7 @@ def select_models(
             return shared[0]
 
         for seg in segments:
-            key = (spark.sparkContext.applicationId, data_dir, seg)
+            key = (spark.sparkContext.applicationId, root, seg)
             sel = _CACHE.get(key)
             missing = [f for f in families if sel is None or f not in sel.results]
             for name in list(missing):
@@ -310,7 +310,7 @@ def select_models(
             for d in cached + shared:
                 d.unpersist()
         for seg, sel in out.items():
-            _CACHE[(spark.sparkContext.applicationId, data_dir, seg)] = sel
+            _CACHE[(spark.sparkContext.applicationId, root, seg)] = sel
         return out
 
 
@@ -331,24 +331,17 @@ def _hadoop(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str, names=("members", "payments", "user_logs", "churn_labels")) -> str:
-    """MD5 of the input files' paths, sizes and modification times (listed, not read)."""
-    from churnscope.sources.tables import table_path
-
-    entries = [data_dir]
-    for name in names:
-        fs, hpath = _hadoop(spark, table_path(data_dir, name))
-        if not fs.exists(hpath):
-            continue
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.md5("\n".join(sorted(entries)).encode()).hexdigest()
+def selection_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Changes with any row of the labelled features and with the grids, seed and layout of the selection."""
+    features = _labelled_features(spark, data_dir)
+    row = F.xxhash64(*features.columns).cast("decimal(20,0)")
+    rows, total = features.agg(F.count(F.lit(1)), F.sum(row)).first()
+    grids = [(f.name, f.grid) for f in FAMILIES.values()]
+    return hashlib.md5(repr((SELECTION_LAYOUT, SEED, features.columns, grids, rows, str(total))).encode()).hexdigest()
 
 
 def selection_store(spark: SparkSession, data_dir: str) -> str:
-    return output_path(spark, f"model_selection/{SELECTION_LAYOUT}-{input_fingerprint(spark, data_dir)}")
+    return output_path(spark, f"model_selection/{selection_fingerprint(spark, data_dir)}")
 
 
 def _save_result(spark: SparkSession, root: str, sel: SegmentSelection, res: FamilyResult) -> None:
@@ -573,7 +566,7 @@ _WINNERS: dict[tuple, dict[str, str]] = {}
 
 def winners(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Segment -> winning family name (highest held-out F1, first family on ties)."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, selection_store(spark, data_dir))
     if key not in _WINNERS:
         board = leaderboard(spark, data_dir).where("is_best").select("segment", "model").collect()
         _WINNERS[key] = {r["segment"]: r["model"] for r in board}
@@ -591,7 +584,7 @@ def winner_test_predictions(spark: SparkSession, data_dir: str, out: str | None
     The validation report of these rows (accuracy to 3 places and exact AUC
     per segment) is written alongside, to ``<root>/winner_validation_metrics``.
     """
-    path = out or output_path(spark, "winner_validation_metrics")
+    path = out or output_path(spark, "winner_validation_metrics", data_dir)
     write_parquet(winner_validation_metrics(spark, data_dir), path)
     return _winner_predictions(spark, data_dir)
 
@@ -663,9 +656,9 @@ def batch_scores(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ())
 
 def batch_churn_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score every subscriber, write the scores as a Parquet table and return it."""
-    path = out or output_path(spark, "batch_churn_scores")
-    write_parquet(batch_scores(spark, data_dir), path, partition_by=["segment"])
-    return spark.read.parquet(path).select("segment", "msno", "prediction", "prob_1", "score")
+    path = out or output_path(spark, "batch_churn_scores", data_dir)
+    scores = write_and_read(batch_scores(spark, data_dir), path, ["segment"])
+    return scores.select("segment", "msno", "prediction", "prob_1", "score")
 
 
 def churn_score_bands(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
@@ -781,7 +774,7 @@ def automl_scored_members(spark: SparkSession, data_dir: str, out: str | None =
     from churnscope.functions.codes import MAIN_SEGMENT
     from churnscope.plans.model_table import model_tables
 
-    root = out or output_path(spark, "automl")
+    root = out or output_path(spark, "automl", data_dir)
     rows = model_tables(spark, data_dir).where(F.col("segment") == F.lit(MAIN_SEGMENT)).persist(
         StorageLevel.MEMORY_AND_DISK
     )

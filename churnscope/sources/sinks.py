@@ -2,39 +2,32 @@
 
 from __future__ import annotations
 
-import getpass
-import os
-import tempfile
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder every executor can reach, as the cluster names it.
+    """The folder every executor can reach.
 
-    This is ``spark.checkpoint.dir``.  A local session (one machine) that
-    has none gets a folder of its own under the system temporary folder; a
-    cluster without the setting is an error, since a machine-local folder
-    would not be shared.
+    This is ``spark.checkpoint.dir``, not the sub-folder that Spark makes in it
+    for each application, so later sessions find what earlier ones wrote.
+    Where it is unset, the session's warehouse folder is used.
     """
-    sc = spark.sparkContext
-    # The configured folder, not the per-application sub-folder Spark makes inside it,
-    # so later sessions find what earlier ones wrote.
-    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    # One machine: a stable folder of this user, so later local sessions find earlier results.
-    folder = os.path.join(tempfile.gettempdir(), f"churnscope-{getpass.getuser()}")
-    os.makedirs(folder, exist_ok=True)
-    sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
-
-
-def output_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    base = root.rstrip("/") if root else shared_dir(spark) + "/churnscope"
-    return f"{base}/{name}"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return folder.rstrip("/")
+
+
+def output_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Where a job writes ``name``; results made from different ``source`` folders are kept apart."""
+    base = f"{shared_dir(spark)}/churnscope/{name}"
+    return f"{base}/{hashlib.md5(source.encode()).hexdigest()[:12]}" if source else base
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` and return the written table, which may be empty, with the same columns."""
+    write_parquet(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -48,5 +41,3 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-

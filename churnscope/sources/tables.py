@@ -39,7 +39,7 @@ def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame
         raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
     return df.select(
         [
-            (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType)).alias(f.name)
+            (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).try_cast(f.dataType)).alias(f.name)
             for f in schema.fields
         ]
     )
@@ -59,11 +59,11 @@ def load_table(
         df = spark.table(name)
     else:
         reader = spark.read.format(fmt).options(**(options or {}))
-        if fmt in ("csv", "json") and schema is not None:
-            # Text formats have no stored schema: declare it instead of inferring.
-            reader = reader.schema(schema)
-            if fmt == "csv":
-                reader = reader.option("header", "true")
+        # Text formats are read by column name, as text, and then cast to the declared types.
+        if fmt == "csv":
+            reader = reader.option("header", "true")
+        elif fmt == "json":
+            reader = reader.option("primitivesAsString", "true")
         df = reader.load(table_path(root, name, fmt))
     return conform(df, schema, name) if schema is not None else df
 

@@ -10,7 +10,7 @@ file has been processed the table equals the batch ``activity_totals``.
 
 from __future__ import annotations
 
-import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +27,9 @@ from churnscope.sources.schemas import KEY, USER_LOGS
 from churnscope.sources.sinks import output_path
 from churnscope.streaming import keyed_table
 
+MAX_FILE_AGE = "36500d"
+"""Files that are older than the newest one by more than this are skipped; the default of a week loses late files."""
+
 TOTALS_SCHEMA = StructType(
     [StructField("msno", StringType())]
     + [StructField(c, LongType()) for c in ACTIVITY_COLUMNS[1:-1]]
@@ -37,10 +40,11 @@ TOTALS_SCHEMA = StructType(
 def read_log_stream(
     spark: SparkSession, folder: str, file_glob: str = "user_logs*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(USER_LOGS).option("pathGlobFilter", file_glob)
+    """New log files in ``folder``, which may be single files or folders of part files, whatever their dates."""
+    reader = spark.readStream.schema(USER_LOGS).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def start_activity_stream(
@@ -72,14 +76,14 @@ def read_activity_table(spark: SparkSession, table_root: str) -> DataFrame:
     return keyed_table.read_latest(spark, table_root, TOTALS_SCHEMA).select(ACTIVITY_COLUMNS)
 
 
-def stream_root(spark: SparkSession, name: str, source: str) -> str:
-    tag = hashlib.md5(source.encode()).hexdigest()[:12]
-    return output_path(spark, f"streams/{name}/{tag}")
+def new_stream_root(spark: SparkSession, name: str) -> str:
+    """A state folder of its own for one complete run."""
+    return output_path(spark, f"streams/{name}/{uuid4().hex}")
 
 
 def activity_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the usage stream over the log files in ``data_dir`` to completion and return the table."""
-    root = stream_root(spark, "activity_totals", data_dir)
+    root = new_stream_root(spark, "activity_totals")
     query = start_activity_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return read_activity_table(spark, f"{root}/table")

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from churnscope.functions.dates import parse_compact_date
 from churnscope.sources.schemas import KEY, PAYMENTS
 from churnscope.streaming import keyed_table
-from churnscope.streaming.activity_stream import stream_root
+from churnscope.streaming.activity_stream import MAX_FILE_AGE, new_stream_root
 
 STATE_SCHEMA = StructType(
     [
@@ -121,10 +121,10 @@ def start_payment_state_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(PAYMENTS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(PAYMENTS).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    payments = reader.parquet(folder).select(KEY, "transaction_date")
+    payments = reader.parquet(f"{folder.rstrip('/')}/{file_glob}").select(KEY, "transaction_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed_table.apply_batch(spark, table_root, batch_id, STATE_SCHEMA, lambda old: merge_batch(old, batch))
@@ -140,7 +140,7 @@ def read_payment_state(spark: SparkSession, table_root: str) -> DataFrame:
 
 def payment_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the payment stream over the payment files in ``data_dir`` and return the state table."""
-    root = stream_root(spark, "payment_state", data_dir)
+    root = new_stream_root(spark, "payment_state")
     query = start_payment_state_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return read_payment_state(spark, f"{root}/table")
