@@ -31,7 +31,7 @@ SPACE = "▁"
 REAL_MARK = "\udc00"
 """Stands for a ``SPACE`` sign that is in the text itself; no valid text has this code."""
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED_WORDS = 50_000
+REMEMBERED_WORDS = 120_000
 
 Segmentation = tuple[float, tuple[int, ...]]
 
@@ -44,10 +44,12 @@ class PieceModel:
     byte_ids: list[int]
     outputs: list[bytes]
     byte_score: float = field(init=False)
-    longest: int = field(init=False)
+    beginnings: dict[str, tuple[tuple[int, ...], float] | None] = field(init=False)
+    """Every beginning of a piece; None if it is no piece itself."""
 
     def __post_init__(self):
-        self.longest = max(map(len, self.pieces), default=1)
+        self.beginnings = {p[:n]: None for p in self.pieces for n in range(1, len(p))}
+        self.beginnings |= {p: ((i,), score) for p, (i, score) in self.pieces.items()}
         # Bytes are for characters that no piece has, so they rank below everything else.
         self.byte_score = 2 * min((s for _, s in self.pieces.values()), default=-1.0)
 
@@ -77,25 +79,32 @@ class PieceModel:
         ranked = all(float(s).is_integer() for _, _, s in plain)
         return cls({p: (i, -float(np.log(2 - s)) if ranked else s) for p, i, s in plain}, byte_ids, outputs)
 
-    def _edges(self, word: str) -> list[list[tuple[int, tuple[int, ...], float]]]:
-        """Per end of a piece its possible starts, ids and scores."""
-        edges: list[list[tuple[int, tuple[int, ...], float]]] = [[] for _ in range(len(word) + 1)]
-        for start in range(len(word)):
-            for end in range(start + 1, min(len(word), start + self.longest) + 1):
-                piece = self.pieces.get(word[start:end])
+    def _lattice(self, word: str) -> tuple[list[list[tuple[int, tuple[int, ...], float]]], list[float]]:
+        """Per end of a piece its possible starts, ids and scores; and the best score up to each place."""
+        n = len(word)
+        edges: list[list[tuple[int, tuple[int, ...], float]]] = [[] for _ in range(n + 1)]
+        ahead = [0.0] + [-float("inf")] * n
+        known = self.beginnings
+        for start in range(n):
+            before = ahead[start]
+            for end in range(start + 1, n + 1):
+                piece = known.get(word[start:end], ())
                 if piece:
-                    edges[end].append((start, (piece[0],), piece[1]))
+                    edges[end].append((start, *piece))
+                    if before + piece[1] > ahead[end]:
+                        ahead[end] = before + piece[1]
+                elif piece is not None:
+                    break
             if word[start] not in self.pieces:
                 raw = (SPACE if word[start] == REAL_MARK else word[start]).encode()
-                edges[start + 1].append((start, tuple(self.byte_ids[b] for b in raw), self.byte_score * len(raw)))
-        return edges
+                score = self.byte_score * len(raw)
+                edges[start + 1].append((start, tuple(self.byte_ids[b] for b in raw), score))
+                ahead[start + 1] = max(ahead[start + 1], before + score)
+        return edges, ahead
 
     def best(self, word: str, n: int) -> list[Segmentation]:
         """The ``n`` segmentations of highest score, best first."""
-        edges = self._edges(word)
-        ahead = [0.0]
-        for end in range(1, len(word) + 1):
-            ahead.append(max(ahead[start] + score for start, _, score in edges[end]))
+        edges, ahead = self._lattice(word)
         order, found = count(), []
         # Each place is left at most n times: its n best endings come first, and no other is in the n best.
         left = [0] * (len(word) + 1)
@@ -152,7 +161,9 @@ def encode_texts(documents: DataFrame, model: PieceModel, n: int = 3, text_colum
     kept = [f for f in documents.schema.fields if f.name not in ("pieces", "piece_score", "alternatives")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Words since the last change of generations, and those of the one before: frequent words stay.
         known: dict[str, list[Segmentation]] = {}
+        older: dict[str, list[Segmentation]] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -163,8 +174,8 @@ def encode_texts(documents: DataFrame, model: PieceModel, n: int = 3, text_colum
                         cut = known.get(word)
                         if cut is None:
                             if len(known) >= REMEMBERED_WORDS:
-                                known.clear()
-                            cut = known[word] = model.best(word, n)
+                                known, older = {}, known
+                            cut = known[word] = older.get(word) or model.best(word, n)
                         ids.extend(cut[0][1])
                         words.append(cut)
                     bounds.append(len(ids))
