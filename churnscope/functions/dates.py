@@ -1,4 +1,4 @@
-"""Parsing and validating ``yyyyMMdd`` integer dates."""
+"""Parsing ``yyyyMMdd`` integer dates, and the years between dates."""
 
 from __future__ import annotations
 
@@ -29,3 +29,9 @@ def parse_compact_date(c: str | Column) -> Column:
 def int_between(c: str | Column, lo: int, hi: int) -> Column:
     """Inclusive range test on the stored integer, which pushes down to the scan."""
     return _col(c).between(F.lit(lo), F.lit(hi))
+
+
+def full_years(start: Column, end: Column) -> Column:
+    """Full years from one date to another; negative if ``end`` comes first, NULL if either date is."""
+    day_of_year = lambda date: F.month(date) * 100 + F.day(date)
+    return F.year(end) - F.year(start) - (day_of_year(end) < day_of_year(start)).cast("int")

@@ -450,3 +450,12 @@ CHURN_RATE_BY_USAGE_BAND_SQL = with_model(
     ELSE CAST(floor(total_secs / 20000) AS INTEGER) + 1 END AS usage_band FROM model
 ) GROUP BY segment, usage_band"""
 )
+
+CHURN_RATE_BY_TENURE_SQL = with_model(
+    f"""SELECT segment, CAST(row_number() OVER (PARTITION BY segment ORDER BY tenure_years NULLS LAST) AS INTEGER) AS position, * EXCLUDE segment
+FROM (SELECT segment, tenure_years, {_RATE} FROM (
+  SELECT *, CAST(year(transaction_date) - year(registration_init_time)
+    - CASE WHEN strftime(transaction_date, '%m%d') < strftime(registration_init_time, '%m%d') THEN 1 ELSE 0 END AS INTEGER) AS tenure_years
+  FROM model
+) GROUP BY segment, tenure_years)"""
+)

@@ -8,10 +8,11 @@ so the metrics can be checked exactly without training a model.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.codes import SEGMENTS
+from churnscope.functions.dates import full_years
 from churnscope.functions.numeric import bucket_index, range_edges
 from churnscope.functions.stats import exact_z, tabled_z
 from churnscope.operators import activity as act
@@ -207,3 +208,21 @@ def churn_rate_by_usage_band(spark: SparkSession, data_dir: str) -> DataFrame:
     model = model_tables(spark, data_dir)
     edges = range_edges(LISTENING_START, LISTENING_END, LISTENING_STEP)
     return profiling.rate_by_group(model, ["segment", bucket_index("total_secs", edges).alias("usage_band")])
+
+
+def churn_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per segment by full years from registration to the latest payment.
+
+    ``position`` numbers a segment's rows by tenure, unknown tenure last.
+    """
+    tenure = full_years(F.col("registration_init_time"), F.col("transaction_date"))
+    rates = profiling.rate_by_group(model_tables(spark, data_dir), ["segment", tenure.alias("tenure_years")])
+    by_tenure = Window.partitionBy("segment").orderBy(F.asc_nulls_last("tenure_years"))
+    return rates.select(
+        "segment",
+        F.row_number().over(by_tenure).alias("position"),
+        "tenure_years",
+        "churn_count",
+        "total_count",
+        "churn_percentage",
+    )

@@ -11,6 +11,7 @@ from churnscope.functions import (
     bucket_index,
     encode_category,
     exact_z,
+    full_years,
     parse_compact_date,
     percentage,
     range_edges,
@@ -101,3 +102,16 @@ def test_buckets_are_monotonic_and_match_a_count_of_edges(spark):
     assert got == want
     pairs = sorted(zip(values, got))
     assert all(a[1] <= b[1] for a, b in zip(pairs, pairs[1:]))
+
+
+def test_full_years_between_dates(spark):
+    cases = [
+        ("2015-03-10", "2017-03-09", 1),
+        ("2015-03-10", "2017-03-10", 2),
+        ("2016-02-29", "2017-02-28", 0),
+        ("2017-02-10", "2017-02-01", -1),
+        (None, "2017-02-01", None),
+    ]
+    dates = spark.createDataFrame(cases, "start string, end string, years int")
+    got = dates.select("years", full_years(F.col("start").cast("date"), F.col("end").cast("date")).alias("got")).collect()
+    assert [r.got for r in got] == [r.years for r in got]

@@ -62,6 +62,7 @@ CASES = {
         oracle.CHURN_RATE_BY_PLAN_AND_METHOD_SQL,
     ),
     "churn_rate_by_usage_band": (reports.churn_rate_by_usage_band, oracle.CHURN_RATE_BY_USAGE_BAND_SQL),
+    "churn_rate_by_tenure": (reports.churn_rate_by_tenure, oracle.CHURN_RATE_BY_TENURE_SQL),
     "renewal_gap_distribution": (reports.renewal_gap_distribution, oracle.RENEWAL_GAP_DISTRIBUTION_SQL),
     "payment_features": (features.payment_features, oracle.PAYMENT_FEATURES_SQL),
     "usage_features": (features.usage_features, oracle.USAGE_FEATURES_SQL),
