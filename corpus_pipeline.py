@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnscope.llm.decontamination import find_benchmark_passages, is_contaminated
 from churnscope.llm.line_dedup import deduplicate_lines
 from churnscope.llm.piece_lattice import default_model, encode_texts
-from churnscope.llm.shingle_join import near_duplicate_groups
+from churnscope.llm.shingle_join import without_near_duplicates
 from churnscope.llm.storage import as_table
 from churnscope.llm.toxicity import score_toxicity, toxicity_model
 
@@ -30,8 +30,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group; rows without an id stay."""
-    later = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return without_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,3 +30,16 @@ def test_empty_documents(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir)
         assert docs.count() == 0
+
+
+def test_near_duplicates_with_repeated_ids(spark):
+    # Made-up texts; ``close`` differs from ``text`` in its last word.
+    text, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    close = text + " more"
+    rows = [(1, text), (2, close), (2, other), (3, third), (3, third), (4, text), (5, ""), (5, ""), (6, None), (None, text), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    want = [(1, text), (2, other), (3, third), (5, ""), (6, None), (None, text), (None, text)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    same_id = spark.createDataFrame([(7, text), (7, close), (8, other)], docs.schema)
+    assert sorted(r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, same_id, "").collect()) == [7, 8]
