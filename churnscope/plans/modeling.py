@@ -180,15 +180,15 @@ def training_stats(train: DataFrame, inputs: list[str]) -> tuple[dict[str, float
 ROWS_PER_PARTITION = 200_000
 
 
-def in_stable_order(df: DataFrame, rows: int, key: str = "msno") -> DataFrame:
-    """Hash-partition on the key into a size-derived number of partitions and sort each by the key.
+def in_stable_order(df: DataFrame, rows: int, key: str = "msno", *then: str) -> DataFrame:
+    """Hash-partition on the key into a size-derived number of partitions and sort each by the key, ``then`` other columns.
 
     Shuffled rows arrive in whatever order map tasks finish; seeded
     estimators that sample rows per partition (random forests) only repeat
     exactly on a fixed layout, so training data gets one.
     """
     parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    return df.repartition(parts, key).sortWithinPartitions(key)
+    return df.repartition(parts, key).sortWithinPartitions(key, *then)
 
 
 def filled_inputs(df: DataFrame, fills: dict[str, float]) -> list[Column]:
