@@ -60,17 +60,24 @@ def total_plays() -> Column:
     return expr
 
 
-def usage_feature_columns(window_days: int = WINDOW_DAYS) -> dict[str, Column]:
+def usage_ratio_columns() -> dict[str, Column]:
+    """Listening per play and per active day, unrounded."""
     total = total_plays()
+    return {
+        "percent_100": ratio("sum_num_100", total),
+        "percent_unique": ratio("sum_num_unq", total),
+        "seconds_per_song": ratio("total_secs", total),
+        "spend_time_perday": ratio("total_secs", "activity_count"),
+        "spend_unique_perday": ratio("sum_num_unq", "activity_count"),
+        "spend_num_100_perday": ratio("sum_num_100", "activity_count"),
+    }
+
+
+def usage_feature_columns(window_days: int = WINDOW_DAYS) -> dict[str, Column]:
     return {
         "inactivity": (F.lit(window_days) - F.col("activity_count")).cast("int"),
-        "total": total,
-        "percent_100": round2(ratio("sum_num_100", total)),
-        "percent_unique": round2(ratio("sum_num_unq", total)),
-        "seconds_per_song": round2(ratio("total_secs", total)),
-        "spend_time_perday": round2(ratio("total_secs", "activity_count")),
-        "spend_unique_perday": round2(ratio("sum_num_unq", "activity_count")),
-        "spend_num_100_perday": round2(ratio("sum_num_100", "activity_count")),
+        "total": total_plays(),
+        **{name: round2(value) for name, value in usage_ratio_columns().items()},
     }
 
 
