@@ -10,11 +10,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_valid_compact_date(c: str | Column) -> Column:
-    """True when the value's decimal form has exactly 8 digits naming a real day."""
-    return parse_compact_date(c).isNotNull()
-
-
 def parse_compact_date(c: str | Column) -> Column:
     """``yyyyMMdd`` (int or string) to a date; NULL for missing or impossible values.
 

@@ -1,93 +1,25 @@
-"""Generic column and row operators used around the churn jobs.
-
-Small, typed wrappers over DataFrame built-ins, so callers name columns as
-parameters and get the same NULL, type and ordering rules everywhere.
-"""
+"""Row keys and number formats for tables and reports."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
-
-
-def project_columns(
-    df: DataFrame,
-    keep: Sequence[str] | None = None,
-    rename: Mapping[str, str] | None = None,
-    drop: Sequence[str] = (),
-) -> DataFrame:
-    """Keep (in order), rename and drop columns in one projection."""
-    missing = [c for c in list(keep or []) + list(rename or {}) + list(drop) if c not in df.columns]
-    if missing:
-        raise ValueError(f"unknown columns: {', '.join(missing)}")
-    names = list(keep) if keep is not None else list(df.columns)
-    names = [c for c in names if c not in set(drop)]
-    rename = dict(rename or {})
-    return df.select([F.col(c).alias(rename.get(c, c)) for c in names])
-
-
-def fill_missing(df: DataFrame, value, columns: Sequence[str]) -> DataFrame:
-    """Replace NULL in ``columns`` by ``value``, cast to each column's own type."""
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value).cast(types[c])) for c in columns})
-
-
-def cast_columns(df: DataFrame, columns: Sequence[str], to: str | DataType) -> DataFrame:
-    """Cast ``columns`` to ``to``; values that do not convert become NULL instead of failing."""
-    target = to if isinstance(to, str) else to.simpleString()
-    return df.withColumns({c: F.col(c).try_cast(target) for c in columns})
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` (a NULL value selects NULLs)."""
-    cond = F.col(column).isNull() if value is None else F.col(column) == F.lit(value)
-    return df.where(cond)
-
-
-def _sort_key(df: DataFrame, name: str, ascending: bool) -> Column:
-    col = F.col(name)
-    if isinstance(df.schema[name].dataType, StringType):
-        # Numeric text sorts as a number, other text after it as text.
-        num = col.try_cast("double")
-        return num.asc_nulls_last() if ascending else num.desc_nulls_last()
-    return col.asc_nulls_last() if ascending else col.desc_nulls_last()
-
-
-def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Total order on ``(column, ascending)`` keys; numeric strings compare as numbers, NULLs last."""
-    order = []
-    for name, ascending in keys:
-        order.append(_sort_key(df, name, ascending))
-        if isinstance(df.schema[name].dataType, StringType):
-            order.append(F.col(name).asc_nulls_last() if ascending else F.col(name).desc_nulls_last())
-    return df.orderBy(*order)
-
-
-def preview_rows(df: DataFrame, n: int = 20, keys: Sequence[tuple[str, bool]] | None = None) -> DataFrame:
-    """The first ``n`` rows, after a total order when ``keys`` are given (a top-n report)."""
-    return (sort_rows(df, keys) if keys else df).limit(n)
 
 
 def format_count(c: str | Column) -> Column:
-    """A count with thousands separators, for printed reports only."""
-    return F.format_number((F.col(c) if isinstance(c, str) else c).cast("double"), 0)
+    """A count in decimal digits with a comma between groups of three, whatever the locale."""
+    return F.format_number(F.col(c) if isinstance(c, str) else c, 0)
 
 
 def ensure_row_key(df: DataFrame, key: str, checkpoint: bool = True) -> DataFrame:
     """Add a surrogate ``key`` when the column is absent.
 
-    ``monotonically_increasing_id`` depends on partitioning, so the result is
-    checkpointed to the session's checkpoint folder before anything joins on
-    the key; a recomputed partition would otherwise get other ids.
+    ``monotonically_increasing_id`` depends on partitioning, so the keys last
+    only once the result is stored: it is checkpointed to the session's
+    checkpoint folder, unless the caller writes it as a table
+    (``checkpoint=False``) before anything joins on the key.
     """
     if key in df.columns:
         return df
     keyed = df.withColumn(key, F.monotonically_increasing_id())
     return keyed.checkpoint(eager=True) if checkpoint else keyed
-
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.codes import MAIN_SEGMENT, encode_category, segment_of
+from churnscope.functions.codes import encode_category, segment_of
 from churnscope.functions.dates import parse_compact_date
 from churnscope.functions.numeric import percentage
 from churnscope.sources.schemas import KEY
@@ -14,11 +14,6 @@ CLEAN_MEMBER_COLUMNS = ["segment", "msno", "city", "bd", "gender", "registered_v
 PROFILE_COLUMNS = ["city", "bd", "gender", "registered_via"]
 
 
-def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys``; never multiplies rows."""
-    return df.join(keys.select(key), key, "left_semi")
-
-
 def labelled_members(members: DataFrame, labels: DataFrame, key: str = KEY) -> DataFrame:
     """Distinct member rows of labelled subscribers, carrying ``is_churn``.
 
@@ -30,6 +25,12 @@ def labelled_members(members: DataFrame, labels: DataFrame, key: str = KEY) -> D
     return members.join(labels.select(key, "is_churn"), key, "inner").dropDuplicates()
 
 
+def unlabelled_members(members: DataFrame, labels: DataFrame, key: str = KEY) -> DataFrame:
+    """Distinct member rows of subscribers without a label row, with ``is_churn`` NULL."""
+    new = members.join(labels.select(key), key, "left_anti").dropDuplicates()
+    return new.withColumn("is_churn", F.lit(None).cast("int"))
+
+
 def typed_members(df: DataFrame) -> DataFrame:
     """Segment, gender code and parsed registration date, in one projection."""
     extra = [c for c in df.columns if c not in CLEAN_MEMBER_COLUMNS and c != "segment"]
@@ -80,7 +81,3 @@ def top_groups(counts: DataFrame, k: int = 10, count_col: str = "count") -> Data
     """
     keys = [c for c in counts.columns if c != count_col]
     return counts.orderBy(F.desc(count_col), *[F.asc_nulls_first(c) for c in keys]).limit(k)
-
-
-def is_main_segment(segment_col: str = "segment"):
-    return F.col(segment_col) == F.lit(MAIN_SEGMENT)

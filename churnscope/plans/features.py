@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from churnscope.functions.numeric import flag, ratio, round2
 from churnscope.operators.activity import WINDOW_DAYS
 from churnscope.plans.model_table import model_tables
-from churnscope.sources.sinks import output_path, write_and_read
+from churnscope.sources.sinks import output_path, write_and_read, written_once
+from churnscope.sources.tables import files_version
 
 # A renewal more than this many days after the previous expiry is late.
 RENEWAL_GAP_DAYS = 31
@@ -129,6 +130,8 @@ FEATURE_TABLE_COLUMNS = [
     "spend_unique_perday",
     "spend_num_100_perday",
 ]
+# Version of these columns' rules; stored feature tables of another version are not reused.
+FEATURE_LAYOUT = "v1"
 # Columns that are never model inputs.
 NON_INPUTS = ("segment", "msno", "is_churn")
 MODEL_INPUTS = [c for c in FEATURE_TABLE_COLUMNS if c not in NON_INPUTS]
@@ -169,6 +172,17 @@ def feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table_of(model_tables(spark, data_dir))
 
 
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, built once per state of the raw tables and then read from the shared folder.
+
+    Model tuning, reports and scoring all start from it, so none of them runs
+    the preparation again.  It is stored under a fingerprint of the input
+    files, never overwritten, and a changed input gets a new one.
+    """
+    path = output_path(spark, f"model_features/{FEATURE_LAYOUT}-{files_version(spark, data_dir)}")
+    return written_once(feature_tables(spark, data_dir), path)
+
+
 def feature_tables_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the feature table per segment (overwriting) and return what was written."""
     path = out or output_path(spark, "feature_tables", data_dir)

@@ -7,15 +7,21 @@ a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from churnscope.operators import history as hist
 from churnscope.operators import members as mem
 from churnscope.operators import quality
+from churnscope.operators.columns import ensure_row_key
 from churnscope.plans.model_table import prepare_from
-from churnscope.sources.schemas import TABLE_SCHEMAS
+from churnscope.sources.schemas import PAYMENTS, TABLE_SCHEMAS
+from churnscope.sources.sinks import output_path, write_and_read
 from churnscope.sources.tables import load_table, load_tables, table_path, table_summary
 
 
+ROW_KEY = "row_key"
+
+
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "payments")
 
@@ -25,6 +31,19 @@ def payment_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.payment_recency_rank(_payments(spark, data_dir))
 
 
+def payment_row_keys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the payments with a key for every row, exact repeats included, and return the written table.
+
+    Payments have no id of their own.  The written keys stay with their rows
+    on every later read; a table that already has the key column keeps it.
+    """
+    stored = spark.read.parquet(table_path(data_dir, "payments")).columns
+    fields = [StructField(ROW_KEY, LongType())] if ROW_KEY in stored else []
+    payments = load_table(spark, data_dir, "payments", schema=StructType([*fields, *PAYMENTS.fields]))
+    keyed = ensure_row_key(payments, ROW_KEY, checkpoint=False).select(ROW_KEY, *PAYMENTS.names)
+    return write_and_read(keyed, out or output_path(spark, "payment_row_keys", data_dir))
+
+
 def latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rank-1 payments of every subscriber."""
     return hist.latest_payments(_payments(spark, data_dir))

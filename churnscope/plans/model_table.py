@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.operators import activity as act
@@ -90,6 +90,21 @@ def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_from(spark, data_dir).model_table()
 
 
+def unlabelled_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-table rows, by the same rules, of members whose outcome is not known yet; ``is_churn`` is NULL."""
+    t = load_tables(spark, data_dir)
+    clean = mem.typed_members(mem.unlabelled_members(t["members"], t["churn_labels"]))
+    snapshot = hist.clean_snapshot(hist.subscriber_snapshot(clean, t["payments"]))
+    return attach_activity(snapshot, act.activity_totals(t["user_logs"]))
+
+
+def model_table_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first rows of each segment's model table, by subscriber id in character-code order."""
+    place = F.row_number().over(Window.partitionBy("segment").orderBy("msno"))
+    first = model_tables(spark, data_dir).withColumn("position", place).where(F.col("position") <= rows)
+    return first.select("segment", "position", *[c for c in MODEL_COLUMNS if c != "segment"])
+
+
 def model_tables_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build the model tables, write them per segment and return the written table.
 

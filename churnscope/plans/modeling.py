@@ -53,8 +53,10 @@ from pyspark.sql.types import (
 from churnscope.functions.codes import CITY_SEGMENT, SEGMENTS
 from churnscope.functions.numeric import percentage
 from churnscope.operators import metrics
-from churnscope.plans.features import MODEL_INPUTS, feature_tables
-from churnscope.sources.sinks import output_path, write_and_read, write_parquet
+from churnscope.operators.ordering import rank_from_highest
+from churnscope.plans.features import MODEL_INPUTS, feature_table_of, stored_features
+from churnscope.plans.model_table import unlabelled_model_rows
+from churnscope.sources.sinks import is_written, output_path, write_and_read, write_parquet
 
 SEED = 42
 TRAIN_RATIO = 0.8
@@ -96,7 +98,7 @@ def with_split(features: DataFrame, ratio: float = TRAIN_RATIO, seed: int = SEED
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature row's split, 'train' or 'test', by the seeded hash rule."""
-    return with_split(feature_tables(spark, data_dir)).select("segment", "msno", "split")
+    return with_split(stored_features(spark, data_dir)).select("segment", "msno", "split")
 
 
 def _split_sql() -> str:
@@ -162,11 +164,6 @@ def segment_inputs(segment: str) -> list[str]:
     return [c for c in MODEL_INPUTS if not (segment == CITY_SEGMENT and c == "city")]
 
 
-def fill_values(train: DataFrame, inputs: list[str]) -> dict[str, float]:
-    """Training means of every input (0 for a column without values), from one aggregate."""
-    return training_stats(train, inputs)[0]
-
-
 def training_stats(train: DataFrame, inputs: list[str]) -> tuple[dict[str, float], int]:
     """Fill values and the row count of the training rows, from one aggregate."""
     row = train.agg(
@@ -225,7 +222,7 @@ _LOCK = threading.Lock()
 
 
 def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_split(feature_tables(spark, data_dir)).where(F.col(LABEL).isNotNull())
+    return with_split(stored_features(spark, data_dir)).where(F.col(LABEL).isNotNull())
 
 
 def _prepare_segment(spark: SparkSession, data_dir: str, segment: str, features: DataFrame | None = None):
@@ -325,12 +322,6 @@ MODEL_CLASSES = {
 }
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def selection_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """Changes with any row of the labelled features and with the grids, seed and layout of the selection."""
     features = _labelled_features(spark, data_dir)
@@ -360,8 +351,7 @@ def _save_result(spark: SparkSession, root: str, sel: SegmentSelection, res: Fam
 
 def _load_result(spark: SparkSession, root: str, segment: str, family: Family):
     base = f"{root}/{segment}/{family.name}"
-    fs, marker = _hadoop(spark, f"{base}/meta/_SUCCESS")
-    if not fs.exists(marker):
+    if not is_written(spark, f"{base}/meta"):
         return None
     meta = json.loads(spark.read.text(f"{base}/meta").first()[0])
     model = MODEL_CLASSES[family.name].load(f"{base}/model")
@@ -477,7 +467,7 @@ def score_rows(model, family: Family, vectors: DataFrame, keep: list[str]) -> Da
 
 def _test_vectors(spark: SparkSession, data_dir: str, sel: SegmentSelection) -> DataFrame:
     """Every held-out row of the segment; rows without a label are scored but never counted in metrics."""
-    rows = with_split(feature_tables(spark, data_dir)).where(
+    rows = with_split(stored_features(spark, data_dir)).where(
         (F.col("segment") == F.lit(sel.segment)) & (F.col("split") == "test")
     )
     return assemble(rows, sel.fills, ["segment", "msno"])
@@ -639,9 +629,15 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("within_95", F.col("cumulative") <= F.lit(0.95))
 
 
-def batch_scores(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every feature row (labelled or not) scored by its segment's winning model."""
-    feats = feature_tables(spark, data_dir)
+def batch_scores(
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), features: DataFrame | None = None
+) -> DataFrame:
+    """Every feature row (labelled or not) scored by its segment's winning model.
+
+    ``features`` takes rows of the same columns from elsewhere; missing inputs
+    get the values learned in training, so a score depends on its row alone.
+    """
+    feats = features if features is not None else stored_features(spark, data_dir)
     out = None
     for seg, name in winners(spark, data_dir).items():
         sel = select_segment(spark, data_dir, seg)
@@ -661,6 +657,21 @@ def batch_churn_scores(spark: SparkSession, data_dir: str, out: str | None = Non
     return scores.select("segment", "msno", "prediction", "prob_1", "score")
 
 
+def unlabelled_member_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Score the active subscribers whose outcome is not known yet, rank them by risk and write the table.
+
+    Rank 1 of a segment is its highest score; equal scores share a rank.
+    """
+    new = feature_table_of(unlabelled_model_rows(spark, data_dir))
+    scores = batch_scores(spark, data_dir, features=new).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranked = rank_from_highest(scores, ["segment"], "score", "risk_rank")
+        columns = ["segment", "msno", "prediction", "prob_1", "score", "risk_rank"]
+        return write_and_read(ranked.select(columns), out or output_path(spark, "unlabelled_member_scores", data_dir))
+    finally:
+        scores.unpersist()
+
+
 def churn_score_bands(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
     """Calibration of the winning models: observed churn per band of predicted score.
 
@@ -692,15 +703,6 @@ def churn_score_bands(spark: SparkSession, data_dir: str, bands: int = 10) -> Da
 # ---------------------------------------------------------------- whole-table training
 
 
-def index_label(df: DataFrame, column: str, output: str = "label", order: str = "frequencyDesc") -> DataFrame:
-    """Map label values to indices with an explicit order (most frequent first by default).
-
-    The churn models themselves fix churn as class 1 and do not use this.
-    """
-    indexer = StringIndexer(inputCol=column, outputCol=output, stringOrderType=order, handleInvalid="keep")
-    return indexer.fit(df).transform(df)
-
-
 def table_pipeline(df: DataFrame, label: str, exclude: list[str], seed: int = SEED) -> Pipeline:
     """A boosted-tree pipeline built from the table's schema, naming only the label.
 

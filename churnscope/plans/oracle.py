@@ -459,3 +459,15 @@ FROM (SELECT segment, tenure_years, {_RATE} FROM (
   FROM model
 ) GROUP BY segment, tenure_years)"""
 )
+
+LABEL_INDEX_SQL = with_model("""
+SELECT segment, is_churn, count(*) AS row_count, format('{:,}', count(*)) AS row_count_text,
+  CAST(row_number() OVER (PARTITION BY segment ORDER BY count(*) DESC, is_churn) - 1 AS INTEGER) AS label_index
+FROM model WHERE is_churn IS NOT NULL GROUP BY segment, is_churn
+""")
+
+MODEL_TABLE_PREVIEW_SQL = with_model(f"""
+SELECT segment, CAST(row_number() OVER (PARTITION BY segment ORDER BY msno) AS INTEGER) AS position,
+  {MODEL_COLUMN_LIST.removeprefix('segment, ')}
+FROM model QUALIFY row_number() OVER (PARTITION BY segment ORDER BY msno) <= 5
+""")

@@ -17,6 +17,7 @@ from churnscope.functions.numeric import bucket_index, range_edges
 from churnscope.functions.stats import exact_z, tabled_z
 from churnscope.operators import activity as act
 from churnscope.operators import metrics, profiling
+from churnscope.operators.columns import format_count
 from churnscope.plans.model_table import model_tables
 
 # Model-table measures summarised with confidence bands.
@@ -226,3 +227,17 @@ def churn_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_count",
         "churn_percentage",
     )
+
+
+def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's label values from the most to the least frequent, numbered from 0, with readable counts."""
+    labelled = model_tables(spark, data_dir).where(F.col("is_churn").isNotNull())
+    counts = labelled.groupBy("segment", "is_churn").agg(F.count(F.lit(1)).alias("row_count"))
+    by_frequency = Window.partitionBy("segment").orderBy(F.desc("row_count"), "is_churn")
+    return counts.select(
+        "segment",
+        "is_churn",
+        "row_count",
+        format_count("row_count").alias("row_count_text"),
+        (F.row_number().over(by_frequency) - 1).alias("label_index"),
+    )

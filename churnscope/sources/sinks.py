@@ -30,6 +30,19 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has run to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as stored at ``path``, which names its contents: it is computed only if no complete copy is there."""
+    if not is_written(df.sparkSession, path):
+        write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Overwrite ``path`` with ``df`` as Parquet; reruns replace the output.
 

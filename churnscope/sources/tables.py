@@ -10,6 +10,7 @@ here, and Catalyst pushes later filters and projections into the scan.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,14 @@ def load_tables(
     return {n: load_table(spark, root, n, fmt, options=options) for n in names}
 
 
+def files_version(spark: SparkSession, root: str, names: Iterable[str] = tuple(TABLE_SCHEMAS), fmt: str = "parquet") -> str:
+    """Changes when a file of these tables is added, removed or rewritten; only the file listing is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(root, n, fmt) for n in names])
+    row = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return hashlib.md5(f"{count} {total}".encode()).hexdigest()
+
+
 SUMMARY_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),

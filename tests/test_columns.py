@@ -1,10 +1,11 @@
-"""Generic column and row operators."""
+"""Row keys and number formats."""
 
 from __future__ import annotations
 
 import pytest
 
 from churnscope.operators import columns as C
+from churnscope.plans import history_jobs
 
 
 @pytest.fixture()
@@ -13,31 +14,6 @@ def df(spark):
     return spark.createDataFrame(rows, "k string, n int, s string, v double")
 
 
-def test_project_columns(df):
-    out = C.project_columns(df, keep=["k", "n", "v"], rename={"n": "count"}, drop=["v"])
-    assert out.columns == ["k", "count"]
-    with pytest.raises(ValueError):
-        C.project_columns(df, keep=["nope"])
-
-
-def test_fill_and_cast(df):
-    filled = C.fill_missing(df, 0, ["n", "v"]).collect()
-    assert [r.n for r in filled] == [1, 0, 3, 3] and [r.v for r in filled] == [0.0, 2.5, 1.0, 0.0]
-    cast = C.cast_columns(df, ["s"], "int").collect()
-    assert [r.s for r in cast] == [10, 9, None, None]
-
-
-def test_filter_equals(df):
-    assert [r.k for r in C.filter_equals(df, "n", 3).collect()] == ["c", "d"]
-    assert [r.k for r in C.filter_equals(df, "n", None).collect()] == ["b"]
-
-
-def test_sort_rows_numeric_text(df):
-    assert [r.s for r in C.sort_rows(df, [("s", True)]).collect()] == ["9", "10", "x", None]
-    assert [r.k for r in C.sort_rows(df, [("n", False), ("k", True)]).collect()] == ["c", "d", "a", "b"]
-    assert [r.k for r in C.preview_rows(df, 2, [("k", False)]).collect()] == ["d", "c"]
-
-
 def test_format_count(spark):
     out = spark.createDataFrame([(1234567,)], "n long").select(C.format_count("n")).first()[0]
     assert out == "1,234,567"
@@ -51,11 +27,12 @@ def test_ensure_row_key_is_stable(spark, df):
     assert C.ensure_row_key(df, "k") is df
 
 
-def test_index_label(spark):
-    from churnscope.plans.modeling import index_label
-
-    df = spark.createDataFrame([(0,), (0,), (1,)], "is_churn int").selectExpr("CAST(is_churn AS STRING) AS y")
-    got = {r.y: r.label for r in index_label(df, "y").collect()}
-    assert got == {"0": 0.0, "1": 1.0}
-    flipped = {r.y: r.label for r in index_label(df, "y", order="alphabetDesc").collect()}
-    assert flipped == {"1": 0.0, "0": 1.0}
+def test_written_payment_keys_last_and_are_kept(spark, odd_dir, scratch_dir):
+    keyed = history_jobs.payment_row_keys(spark, odd_dir, f"{scratch_dir}/payments.parquet")
+    payments = spark.read.parquet(f"{odd_dir}/payments.parquet")
+    rows = {r.row_key: tuple(r)[1:] for r in keyed.collect()}
+    assert None not in rows and len(rows) == payments.count()
+    assert keyed.drop("row_key").exceptAll(payments).count() == 0
+    assert {r.row_key: tuple(r)[1:] for r in keyed.repartition(7, "is_cancel").collect()} == rows
+    again = history_jobs.payment_row_keys(spark, scratch_dir, f"{scratch_dir}/again")
+    assert {r.row_key: tuple(r)[1:] for r in again.collect()} == rows

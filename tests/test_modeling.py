@@ -138,3 +138,32 @@ def test_random_forest_repeats_across_recomputed_inputs(spark, medium_dir):
         data, _ = modeling.training_vectors(spark, medium_dir, "member")
         scores.append(modeling.tune_family(data, family, parallelism=4).cv_f1)
     assert scores[0] == scores[1]
+
+
+def _small_selection(monkeypatch):
+    """Tune one small tree per segment instead of the full grids."""
+    monkeypatch.setattr(modeling, "FAMILIES", {"decision_tree": SMALL_TREE})
+    monkeypatch.setattr(modeling, "FAMILY_ORDER", ["decision_tree"])
+    monkeypatch.setattr(modeling.select_models, "__defaults__", (modeling.SEGMENTS, ["decision_tree"], 16, None))
+    monkeypatch.setattr(modeling.select_segment, "__defaults__", (["decision_tree"], 16))
+
+
+def test_scoring_reads_stored_features_only(spark, medium_dir, monkeypatch):
+    _small_selection(monkeypatch)
+    for scored in (modeling.batch_scores(spark, medium_dir), modeling._winner_predictions(spark, medium_dir)):
+        files = scored.inputFiles()
+        assert files and not [f for f in files if "payments" in f or "user_logs" in f]
+
+
+def test_unlabelled_members_are_scored_one_by_one(spark, medium_dir, scratch_dir, monkeypatch):
+    _small_selection(monkeypatch)
+    scores = modeling.unlabelled_member_scores(spark, medium_dir, f"{scratch_dir}/scores")
+    rows = {r.msno: r for r in scores.collect()}
+    labels = spark.read.parquet(f"{medium_dir}/churn_labels.parquet")
+    assert rows and scores.join(labels, "msno").count() == 0
+    for r in rows.values():
+        higher = [o for o in rows.values() if o.segment == r.segment and o.score > r.score]
+        assert r.risk_rank == 1 + len(higher)
+    new = modeling.feature_table_of(modeling.unlabelled_model_rows(spark, medium_dir))
+    some = modeling.batch_scores(spark, medium_dir, features=new.where("crc32(msno) % 3 = 0")).collect()
+    assert some and all(rows[r.msno].score == r.score for r in some)

@@ -64,6 +64,8 @@ CASES = {
     "churn_rate_by_usage_band": (reports.churn_rate_by_usage_band, oracle.CHURN_RATE_BY_USAGE_BAND_SQL),
     "churn_rate_by_tenure": (reports.churn_rate_by_tenure, oracle.CHURN_RATE_BY_TENURE_SQL),
     "renewal_gap_distribution": (reports.renewal_gap_distribution, oracle.RENEWAL_GAP_DISTRIBUTION_SQL),
+    "label_index": (reports.label_index, oracle.LABEL_INDEX_SQL),
+    "model_table_preview": (model_table.model_table_preview, oracle.MODEL_TABLE_PREVIEW_SQL),
     "payment_features": (features.payment_features, oracle.PAYMENT_FEATURES_SQL),
     "usage_features": (features.usage_features, oracle.USAGE_FEATURES_SQL),
     "feature_tables": (features.feature_tables, oracle.FEATURE_TABLES_SQL),

@@ -124,3 +124,12 @@ def test_roc_auc_matches_mllib_on_continuous_scores(spark):
         part = df.where(f"segment = '{g}'").selectExpr("CAST(is_churn AS DOUBLE) AS label", "score")
         want = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(part)
         assert got[g] == pytest.approx(want, abs=1e-12)
+
+
+def test_top_profiles_with_ties_at_the_cut(spark):
+    from churnscope.operators.members import profile_counts, top_groups
+
+    profiles = [(1, 0, 0, 7)] * 3 + [(4, 30, 2, 9)] * 2 + [(4, 30, 1, 9)] * 2 + [(None, 30, 1, 9)] * 2 + [(5, 20, 1, 3)]
+    members = spark.createDataFrame(profiles, "city int, bd int, gender int, registered_via int")
+    top = [tuple(r) for r in top_groups(profile_counts(members), 3).collect()]
+    assert top == [(1, 0, 0, 7, 3), (None, 30, 1, 9, 2), (4, 30, 1, 9, 2)]
