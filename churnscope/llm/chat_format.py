@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "### ", " </turn>\n"
+ROLE_COLON = "<\\;"
+"""A colon inside a role.  Escaped text never has a single backslash between these two characters."""
 
 
 def escape(text: Column) -> Column:
@@ -36,18 +38,22 @@ def fold_messages(events: DataFrame) -> DataFrame:
     ``events`` has ``conv_id``, ``message`` (position in the conversation),
     ``seq``, ``kind``, ``role`` and ``text``.  In order of ``seq``, ``delta``
     appends its text; ``edit`` and ``regenerate`` start the message again with
-    theirs.  NULL texts are empty; the last role given counts.
+    theirs.  NULL texts are empty; the last role given counts.  Events with the
+    same ``seq`` are taken in order of kind, role and text, and a repeated event
+    happens again.
     """
     ordered = F.array_sort(F.collect_list(F.struct("seq", "kind", "role", "text")))
 
-    def apply(state: Column, event: Column) -> Column:
-        text = F.coalesce(event["text"], F.lit(""))
-        kept = F.when(event["kind"].isin("edit", "regenerate"), F.lit("")).otherwise(state["text"])
-        return F.struct(F.coalesce(event["role"], state["role"]).alias("role"), F.concat(kept, text).alias("text"))
-
-    start = F.struct(F.lit(None).cast("string").alias("role"), F.lit("").alias("text"))
-    folded = events.groupBy("conv_id", "message").agg(F.aggregate(ordered, start, apply).alias("final"))
-    return folded.select("conv_id", "message", "final.role", "final.text")
+    restart = lambda event, i: F.when(event["kind"].isin("edit", "regenerate"), i + 1)
+    start = F.coalesce(F.array_max(F.transform("events", restart)), F.lit(1))
+    lasting = F.slice("events", start, F.size("events") - start + 1)
+    roles = F.array_compact(F.transform("events", lambda event: event["role"]))
+    return events.groupBy("conv_id", "message").agg(ordered.alias("events")).select(
+        "conv_id",
+        "message",
+        F.try_element_at(roles, F.lit(-1)).alias("role"),
+        F.array_join(F.transform(lasting, lambda event: F.coalesce(event["text"], F.lit(""))), "").alias("text"),
+    )
 
 
 def format_conversations(events: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
     it, on which a model is trained.  A NULL role is empty.  Events without a
     conversation id make up one conversation without an id.
     """
-    role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit(":"), F.lit("\\;"))
+    role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit(":"), F.lit(ROLE_COLON))
     turns = fold_messages(events).select(
         "conv_id",
         "message",
@@ -84,7 +90,7 @@ def parse_turns(formatted: Column) -> Column:
 
     def parse(turn: Column) -> Column:
         head = F.substring_index(turn, ": ", 1)
-        role = F.replace(F.substr(head, F.lit(len(OPEN) + 1)), F.lit("\\;"), F.lit(":"))
+        role = F.replace(F.substr(head, F.lit(len(OPEN) + 1)), F.lit(ROLE_COLON), F.lit(":"))
         return F.struct(unescape(role).alias("role"), unescape(F.substr(turn, F.length(head) + 3)).alias("text"))
 
     return F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), parse)

@@ -40,7 +40,7 @@ def test_control_strings_survive(spark):
     rng = random.Random(8)
     pieces = ["#", "##", "###", "\\", "\\#", "</turn>", "<\\/turn>", "<", "/turn>", "\n", " ", ": ", "\\;", "### Assistant: ", "é", "x"]
     text = lambda: "".join(rng.choice(pieces) for _ in range(rng.randrange(9)))
-    chats = {i: [(rng.choice(["user", "assistant", "a: b;\\", "###"]), text()) for _ in range(1 + i % 5)] for i in range(400)}
+    chats = {i: [(rng.choice(["user", "assistant", "a: b;\\", "###", "a\\;b", "<\\;:", "<:\\"]), text()) for _ in range(1 + i % 5)] for i in range(400)}
     log = [(i, n, 1, "delta", role, body) for i, turns in chats.items() for n, (role, body) in enumerate(turns)]
     want = {i: (turns, "".join(t for r, t in turns if r == "assistant")) for i, turns in chats.items()}
     assert read_back(spark.createDataFrame(log, SCHEMA)) == want
@@ -48,3 +48,16 @@ def test_control_strings_survive(spark):
 
 def test_empty_log(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_repeated_events_long_streams_and_other_columns(spark):
+    # A made-up log: one answer streamed in 5,000 parts, one event that was logged twice, one very long text.
+    log = [(1, 1, i, "delta", "assistant", f"{i} ") for i in range(5000)]
+    log += [(2, 1, 1, "delta", "user", "again ")] * 2 + [(3, 1, 1, "delta", "assistant", "long " * 200_000)]
+    events = spark.createDataFrame([(*row, 0, "x") for row in log], SCHEMA + ", start int, formatted string")
+    whole = "".join(f"{i} " for i in range(5000))
+    assert read_back(events.repartition(4)) == {
+        1: ([("assistant", whole)], whole),
+        2: ([("user", "again again ")], ""),
+        3: ([("assistant", "long " * 200_000)], "long " * 200_000),
+    }
