@@ -6,9 +6,11 @@ heuristic of an A* search from the end backwards, these scores are exact, so the
 search meets complete segmentations in order of their score and expands
 nothing else.
 
-No piece reaches over the start of a word, so words are searched on their own
+No piece reaches over the start of a word, so words are segmented on their own
 and remembered, and the n best of a text are the best of each word with the
-cheapest changes.
+cheapest changes.  The forward pass also tells what a word's second choice
+costs.  Only the ``n - 1`` words of a text with the cheapest one can change in
+its n best, so only these are searched backwards.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import count
+from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +30,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from churnscope.llm.piece_batches import PieceTrie
+
 SPACE = "▁"
 REAL_MARK = "\udc00"
 """Stands for a ``SPACE`` sign that is in the text itself; no valid text has this code."""
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED_WORDS = 120_000
+WORDS_AT_ONCE = 20_000
 
 Segmentation = tuple[float, tuple[int, ...]]
+Cut = tuple[tuple[int, ...], float, float]
+"""Ids, score, and how far the second best segmentation is behind."""
 
 
 @dataclass
@@ -44,6 +52,7 @@ class PieceModel:
     byte_ids: list[int]
     outputs: list[bytes]
     byte_score: float = field(init=False)
+    trie: PieceTrie = field(init=False)
     beginnings: dict[str, tuple[tuple[int, ...], float] | None] = field(init=False)
     """Every beginning of a piece; None if it is no piece itself."""
 
@@ -51,6 +60,7 @@ class PieceModel:
         self.beginnings = {p[:n]: None for p in self.pieces for n in range(1, len(p))}
         self.beginnings |= {p: ((i,), score) for p, (i, score) in self.pieces.items()}
         # Bytes are for characters that no piece has, so they rank below everything else.
+        self.trie = PieceTrie(self.beginnings)
         self.byte_score = 2 * min((s for _, s in self.pieces.values()), default=-1.0)
 
     @classmethod
@@ -79,6 +89,11 @@ class PieceModel:
         ranked = all(float(s).is_integer() for _, _, s in plain)
         return cls({p: (i, -float(np.log(2 - s)) if ranked else s) for p, i, s in plain}, byte_ids, outputs)
 
+    def _bytes(self, character: str) -> tuple[tuple[int, ...], float]:
+        """The byte pieces of a character that no piece has."""
+        raw = (SPACE if character == REAL_MARK else character).encode()
+        return tuple(self.byte_ids[b] for b in raw), self.byte_score * len(raw)
+
     def _lattice(self, word: str) -> tuple[list[list[tuple[int, tuple[int, ...], float]]], list[float]]:
         """Per end of a piece its possible starts, ids and scores; and the best score up to each place."""
         n = len(word)
@@ -96,9 +111,8 @@ class PieceModel:
                 elif piece is not None:
                     break
             if word[start] not in self.pieces:
-                raw = (SPACE if word[start] == REAL_MARK else word[start]).encode()
-                score = self.byte_score * len(raw)
-                edges[start + 1].append((start, tuple(self.byte_ids[b] for b in raw), score))
+                ids, score = self._bytes(word[start])
+                edges[start + 1].append((start, ids, score))
                 ahead[start + 1] = max(ahead[start + 1], before + score)
         return edges, ahead
 
@@ -126,6 +140,43 @@ class PieceModel:
                 heapq.heappush(queue, (-(total + ahead[start]), next(order), start, total, (piece, rest)))
         return found
 
+    def cut(self, word: str) -> Cut:
+        """The best segmentation, from the forward pass alone, and how far the second best is behind it."""
+        n, known, never = len(word), self.beginnings, -float("inf")
+        best, second = [0.0] + [never] * n, [never] * (n + 1)
+        back: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (n + 1)
+
+        def step(start: int, end: int, ids: tuple[int, ...], score: float) -> None:
+            total, other = best[start] + score, second[start] + score
+            if total > best[end]:
+                best[end], second[end], back[end] = total, max(best[end], other), (start, ids)
+            elif total > second[end] or other > second[end]:
+                second[end] = total
+
+        for start in range(n):
+            for end in range(start + 1, n + 1):
+                piece = known.get(word[start:end], ())
+                if piece:
+                    step(start, end, *piece)
+                elif piece is not None:
+                    break
+            if word[start] not in self.pieces:
+                step(start, start + 1, *self._bytes(word[start]))
+        ids, at = [], n
+        while at:
+            at, piece_ids = back[at]
+            ids.append(piece_ids)
+        return tuple(chain.from_iterable(reversed(ids))), best[n], best[n] - second[n]
+
+    def cuts(self, words: list[str]) -> list[Cut]:
+        """``cut`` for many words, most of them at once."""
+        return [found or self.cut(word) for word, found in zip(words, self.trie.cut(words))]
+
+    def choices(self, word: str, n: int) -> list[Segmentation]:
+        """The segmentation of ``cut``, then the best others: ``n`` in all, if there are as many."""
+        ids, score, _ = self.cut(word)
+        return [(score, ids), *[other for other in self.best(word, n) if other[1] != ids][: n - 1]]
+
     def words(self, text: str) -> list[str]:
         """The text with its dummy first space, cut before every word."""
         return WORDS.findall(SPACE + text.replace(SPACE, REAL_MARK).replace(" ", SPACE)) if text else []
@@ -134,17 +185,18 @@ class PieceModel:
         return b"".join(map(self.outputs.__getitem__, ids)).decode(errors="replace")[1:]
 
 
-def n_best_of_text(words: list[list[Segmentation]], n: int) -> list[tuple[float, list[tuple[int, int]]]]:
-    """The ``n`` best combinations: (score, words that don't take their best as (word, choice))."""
-    total = float(sum(w[0][0] for w in words))
-    # Only the n - 1 words with the cheapest second choice can change in the n best.
-    losses = [(w[0][0] - w[1][0], i) for i, w in enumerate(words) if len(w) > 1]
+def cheapest_changes(losses: list[float], choices: Callable[[int], list[Segmentation]], n: int) -> list[tuple[float, list[tuple[int, int]]]]:
+    """The ``n`` best combinations of a text's words: (loss, words that don't take their best as (word, choice)).
+
+    ``losses`` has the cost of each word's second choice, and ``choices`` gives a word's segmentations, best first.
+    """
     found: list[tuple[float, list[tuple[int, int]]]] = [(0.0, [])]
-    for _, i in heapq.nsmallest(n - 1, losses):
-        options = [(words[i][0][0] - score, choice) for choice, (score, _) in enumerate(words[i])]
+    for i in heapq.nsmallest(n - 1, range(len(losses)), key=losses.__getitem__):
+        (best, _), *others = choices(i) if losses[i] < float("inf") else [(0.0, ())]
+        options = [(0.0, 0), *((max(0.0, best - score), choice) for choice, (score, _) in enumerate(others, 1))]
         changed = [(a + b, x + [(i, c)] if c else x) for a, x in found for b, c in options]
         found = heapq.nsmallest(n, changed, key=lambda x: x[0])
-    return [(total - loss, sorted(changes)) for loss, changes in found]
+    return [(loss, sorted(changes)) for loss, changes in found]
 
 
 _ALTERNATIVES = "array<struct<score:double,changes:array<struct<word:int,pieces:array<int>>>>>"
@@ -162,27 +214,35 @@ def encode_texts(documents: DataFrame, model: PieceModel, n: int = 3, text_colum
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Words since the last change of generations, and those of the one before: frequent words stay.
-        known: dict[str, list[Segmentation]] = {}
-        older: dict[str, list[Segmentation]] = {}
+        known: dict[str, Cut] = {}
+        older: dict[str, Cut] = {}
+        choices = lru_cache(REMEMBERED_WORDS // 4)(lambda word: model.choices(word, n))
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 128):
+                part = batch.slice(start, 128)
                 ids, bounds, scores, others = array("i"), [0], [], []
-                for text in part.column(text_column):
-                    words = []
-                    for word in model.words(text.as_py() or ""):
-                        cut = known.get(word)
-                        if cut is None:
-                            if len(known) >= REMEMBERED_WORDS:
-                                known, older = {}, known
-                            cut = known[word] = older.get(word) or model.best(word, n)
-                        ids.extend(cut[0][1])
-                        words.append(cut)
+                texts = [model.words(text or "") for text in part.column(text_column).to_pylist()]
+                if len(known) >= REMEMBERED_WORDS:
+                    known, older = {}, known
+                new = {word for words in texts for word in words}.difference(known)
+                again = {word: older[word] for word in new if word in older}
+                known.update(again)
+                unseen = list(new.difference(again))
+                for some in range(0, len(unseen), WORDS_AT_ONCE):
+                    words = unseen[some : some + WORDS_AT_ONCE]
+                    known.update(zip(words, model.cuts(words)))
+                for words in texts:
+                    cuts = [known[word] for word in words]
+                    ids.extend(chain.from_iterable([cut[0] for cut in cuts]))
                     bounds.append(len(ids))
-                    best, *rest = n_best_of_text(words, n)
-                    scores.append(best[0])
+                    total = float(sum([cut[1] for cut in cuts]))
+                    _, *rest = cheapest_changes([cut[2] for cut in cuts], lambda i: choices(words[i]), n)
+                    scores.append(total)
                     others.append(
-                        [{"score": s, "changes": [{"word": w, "pieces": words[w][c][1]} for w, c in x]} for s, x in rest]
+                        [
+                            {"score": total - loss, "changes": [{"word": w, "pieces": choices(words[w])[c][1]} for w, c in changes]}
+                            for loss, changes in rest
+                        ]
                     )
                 pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
                 alternatives = pa.array(others, pa.list_(pa.struct([("score", pa.float64()), ("changes", _CHANGES)])))

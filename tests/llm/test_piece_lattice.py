@@ -8,13 +8,16 @@ from itertools import product
 
 import pytest
 
-from churnscope.llm.piece_lattice import PieceModel, decode_texts, default_model, encode_texts, n_best_of_text
+from churnscope.llm.piece_lattice import PieceModel, cheapest_changes, decode_texts, default_model, encode_texts
 
 
 def all_segmentations(model, word):
     if not word:
         return [(0.0, ())]
     found = []
+    if word[0] not in model.pieces:
+        raw = word[0].encode()
+        found += [(model.byte_score * len(raw) + s, (*(model.byte_ids[b] for b in raw), *rest)) for s, rest in all_segmentations(model, word[1:])]
     for end in range(1, len(word) + 1):
         if word[:end] in model.pieces:
             i, score = model.pieces[word[:end]]
@@ -26,28 +29,43 @@ def small_model():
     rng = random.Random(3)
     pieces = {"".join(p) for n in (1, 2, 3) for p in product("ab▁", repeat=n) if "▁" not in "".join(p).lstrip("▁")}
     pieces = {p for p in sorted(pieces) if len(p) == 1 or rng.random() < 0.7}
-    return PieceModel({p: (i, -rng.uniform(1, 9)) for i, p in enumerate(sorted(pieces))}, [0] * 256, [b""] * len(pieces))
+    pieces = {p: (i, -rng.uniform(1, 9)) for i, p in enumerate(sorted(pieces))}
+    return PieceModel(pieces, [1000 + b for b in range(256)], [b""] * len(pieces))
 
 
 def test_words_match_all_segmentations():
     model, rng = small_model(), random.Random(6)
     for _ in range(200):
-        word = "▁" + "".join(rng.choice("ab") for _ in range(rng.randrange(8)))
+        word = "▁" + "".join(rng.choice("ababé") for _ in range(rng.randrange(8)))
         every = {ids: score for score, ids in all_segmentations(model, word)}
         want = sorted(every.values(), reverse=True)[:5]
         got = model.best(word, 5)
         assert [s for s, _ in got] == pytest.approx(want)
         assert len({ids for _, ids in got}) == len(got)
         assert [every[ids] for _, ids in got] == pytest.approx(want)
+        ids, score, loss = model.cut(word)
+        assert every[ids] == pytest.approx(score) == pytest.approx(want[0])
+        assert loss == (pytest.approx(want[0] - want[1]) if len(want) > 1 else float("inf"))
+        assert [s for s, _ in model.choices(word, 5)] == pytest.approx(want)
+
+
+def test_many_words_at_once_are_cut_like_one():
+    rng = random.Random(8)
+    words = ["▁" + "".join(rng.choice("abababé") for _ in range(rng.choice([0, 1, 5, 12, 39, 40, 60]))) for _ in range(300)]
+    for model, some in ((small_model(), words), (default_model(), [*words, "▁tokenization", "▁été", "▁\udc00", "▁\U0001f600"])):
+        assert model.cuts(some) == [model.cut(word) for word in some]
+        assert sum(x is not None for x in model.trie.cut(some)) > 50
+        assert model.cuts([]) == []
 
 
 def test_texts_match_all_segmentations():
     model = small_model()
-    for text in ("ab ba a", "aab  b", "a", "abba abab"):
+    for text in ("ab ba a", "aab  b", "a", "abba abab", "abé éa"):
         words = model.words(text)
         want = sorted((s for s, _ in all_segmentations(model, "".join(words))), reverse=True)[:4]
-        got = [s for s, _ in n_best_of_text([model.best(w, 4) for w in words], 4)]
-        assert got == pytest.approx(want)
+        cuts = [model.cut(w) for w in words]
+        changes = cheapest_changes([loss for *_, loss in cuts], lambda i: model.choices(words[i], 4), 4)
+        assert [sum(score for _, score, _ in cuts) - loss for loss, _ in changes] == pytest.approx(want)
 
 
 def test_round_trip_of_whole_texts(spark, small_dir):
