@@ -18,11 +18,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain, count
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +60,10 @@ class PieceModel:
         self.beginnings = {p[:n]: None for p in self.pieces for n in range(1, len(p))}
         self.beginnings |= {p: ((i,), score) for p, (i, score) in self.pieces.items()}
         # Bytes are for characters that no piece has, so they rank below everything else.
-        self.trie = PieceTrie(self.beginnings)
         self.byte_score = 2 * min((s for _, s in self.pieces.values()), default=-1.0)
+        # To the trie, a byte that is a character of its own, such as a line break, is one more piece.
+        single = {chr(b): ((self.byte_ids[b],), self.byte_score) for b in range(128) if chr(b) not in self.pieces}
+        self.trie = PieceTrie(self.beginnings | single)
 
     @classmethod
     def load(cls, model_file: str) -> PieceModel:
@@ -185,7 +187,7 @@ class PieceModel:
         return b"".join(map(self.outputs.__getitem__, ids)).decode(errors="replace")[1:]
 
 
-def cheapest_changes(losses: list[float], choices: Callable[[int], list[Segmentation]], n: int) -> list[tuple[float, list[tuple[int, int]]]]:
+def cheapest_changes(losses: Sequence[float], choices: Callable[[int], list[Segmentation]], n: int) -> list[tuple[float, list[tuple[int, int]]]]:
     """The ``n`` best combinations of a text's words: (loss, words that don't take their best as (word, choice)).
 
     ``losses`` has the cost of each word's second choice, and ``choices`` gives a word's segmentations, best first.
@@ -214,13 +216,14 @@ def encode_texts(documents: DataFrame, model: PieceModel, n: int = 3, text_colum
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Words since the last change of generations, and those of the one before: frequent words stay.
-        known: dict[str, Cut] = {}
-        older: dict[str, Cut] = {}
+        # Their ids are packed, four bytes each.
+        known: dict[str, tuple[bytes, float, float]] = {}
+        older: dict[str, tuple[bytes, float, float]] = {}
         choices = lru_cache(REMEMBERED_WORDS // 4)(lambda word: model.choices(word, n))
         for batch in batches:
             for start in range(0, batch.num_rows, 128):
                 part = batch.slice(start, 128)
-                ids, bounds, scores, others = array("i"), [0], [], []
+                ids, bounds, scores, others = [], [0], [], []
                 texts = [model.words(text or "") for text in part.column(text_column).to_pylist()]
                 if len(known) >= REMEMBERED_WORDS:
                     known, older = {}, known
@@ -230,13 +233,13 @@ def encode_texts(documents: DataFrame, model: PieceModel, n: int = 3, text_colum
                 unseen = list(new.difference(again))
                 for some in range(0, len(unseen), WORDS_AT_ONCE):
                     words = unseen[some : some + WORDS_AT_ONCE]
-                    known.update(zip(words, model.cuts(words)))
+                    known.update((word, (pack(f"={len(own)}i", *own), *cost)) for word, (own, *cost) in zip(words, model.cuts(words)))
                 for words in texts:
-                    cuts = [known[word] for word in words]
-                    ids.extend(chain.from_iterable([cut[0] for cut in cuts]))
-                    bounds.append(len(ids))
-                    total = float(sum([cut[1] for cut in cuts]))
-                    _, *rest = cheapest_changes([cut[2] for cut in cuts], lambda i: choices(words[i]), n)
+                    packed, costs, losses = zip(*[known[word] for word in words]) if words else ((), (), ())
+                    ids.append(b"".join(packed))
+                    bounds.append(bounds[-1] + len(ids[-1]) // 4)
+                    total = float(sum(costs))
+                    _, *rest = cheapest_changes(losses, lambda i: choices(words[i]), n)
                     scores.append(total)
                     others.append(
                         [
@@ -244,7 +247,7 @@ def encode_texts(documents: DataFrame, model: PieceModel, n: int = 3, text_colum
                             for loss, changes in rest
                         ]
                     )
-                pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+                pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 alternatives = pa.array(others, pa.list_(pa.struct([("score", pa.float64()), ("changes", _CHANGES)])))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(f.name) for f in kept] + [pieces, pa.array(scores, pa.float64()), alternatives],
@@ -261,7 +264,8 @@ def decode_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([model.decode(x.values.to_pylist() if x.is_valid else []) for x in batch.column("pieces")], pa.string())
+            ids = (x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [] for x in batch.column("pieces"))
+            texts = pa.array([model.decode(x) for x in ids], pa.string())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in columns] + [texts], names=[f.name for f in columns] + ["decoded"]
             )
