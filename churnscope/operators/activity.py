@@ -59,3 +59,29 @@ def activity_totals(
     """
     kept = filter_date_range(user_logs, start, end)
     return kept.groupBy(key).agg(*activity_aggregates()).select(ACTIVITY_COLUMNS)
+
+
+def listening_rhythm(clean_logs: DataFrame, start: int = WINDOW_START, days: int = WINDOW_DAYS, key: str = KEY) -> DataFrame:
+    """How recently, how regularly and with what trend each subscriber listened in the window of ``days`` from ``start``.
+
+    ``clean_logs`` has one row per subscriber and ``date``.  The days with
+    listening are kept as the bits of one number, whose longest run of zeros
+    is the longest silence.  The trend is the slope of a straight line through
+    all days, those without listening counting as 0 seconds.
+    """
+    day = F.datediff("date", F.to_date(F.lit(str(start)), "yyyyMMdd"))
+    heard = F.lpad(F.bin(F.bit_or(F.expr("shiftleft(1L, day)"))), days, "0")
+    middle, spread = (days - 1) / 2, days * (days * days - 1) / 12
+    return (
+        clean_logs.withColumn("day", day)
+        .where(F.col("day").between(0, days - 1))
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("active_days"),
+            (days - 1 - F.max("day")).alias("days_since_last"),
+            F.array_max(F.transform(F.split(heard, "1"), F.length)).alias("longest_silence"),
+            F.round(F.avg(F.dayofweek("date").isin(1, 7).cast("double")), 2).alias("weekend_share"),
+            # The first rounding takes away what is left of adding in another order, so that halves round alike.
+            F.round(F.round(F.sum((F.col("day") - middle) * F.coalesce("total_secs", F.lit(0.0))) / spread, 9), 2).alias("secs_trend"),
+        )
+    )

@@ -7,6 +7,7 @@ slow but plain; the tests compare the jobs with it.
 from __future__ import annotations
 
 from churnscope.plans.oracle import compact_date, pct
+from churnscope.plans.usage_jobs import CLEAN_USER_LOGS_SQL
 
 _DATED = f"""
 dated AS (
@@ -108,3 +109,46 @@ FROM sizes s JOIN month_ends e ON e.month >= s.cohort
 LEFT JOIN active a ON a.cohort = s.cohort AND a.month = e.month
 WHERE s.cohort BETWEEN DATE '2015-01-01' AND DATE '2017-02-01'
 """
+
+LAPSED_LISTENERS_SQL = f"""
+WITH {_DATED},
+calendar AS (SELECT CAST(range AS DATE) AS d FROM range(DATE '2015-01-01', DATE '2017-03-01', INTERVAL 1 DAY)),
+states AS (
+  SELECT msno, paid_on, max(expires) AS expires, lead(paid_on) OVER (PARTITION BY msno ORDER BY paid_on) AS next_day
+  FROM dated GROUP BY msno, paid_on
+),
+last_days AS (
+  SELECT msno, max(d) AS last_member_day FROM states JOIN calendar
+    ON d BETWEEN paid_on AND expires AND (next_day IS NULL OR d < next_day) GROUP BY msno
+)
+SELECT l.msno, last_member_day, count(*) AS listening_days, sum(total_secs) AS total_secs, max(date) AS last_listened
+FROM ({CLEAN_USER_LOGS_SQL}) l JOIN last_days m ON m.msno = l.msno
+WHERE last_member_day < DATE '2017-02-28' AND date > last_member_day AND date <= DATE '2017-02-28'
+GROUP BY l.msno, last_member_day
+"""
+
+MEMBERSHIP_SURVIVAL_SQL = f"""
+WITH {_DATED},
+states AS (
+  SELECT msno, paid_on, greatest(paid_on, max(expires)) AS paid_until,
+    CAST(coalesce(bool_or(is_auto_renew = 1), FALSE) AS INTEGER) AS auto_renew,
+    lead(paid_on) OVER (PARTITION BY msno ORDER BY paid_on) AS next_day
+  FROM dated WHERE paid_on <= DATE '2017-02-28' GROUP BY msno, paid_on
+),
+marked AS (
+  SELECT *, CASE WHEN next_day IS NULL THEN paid_until < DATE '2017-01-29' ELSE next_day - paid_until > 31 END AS ends FROM states
+),
+spells AS (
+  SELECT msno, arg_min(auto_renew, paid_on) AS auto_renew, count(*) FILTER (ends) > 0 AS over,
+    coalesce(arg_min(paid_until, paid_on) FILTER (ends), least(arg_max(paid_until, paid_on), DATE '2017-02-28')) - min(paid_on) AS length
+  FROM marked GROUP BY msno
+),
+steps AS (SELECT auto_renew, length AS days, count(*) AS ended FROM spells WHERE over GROUP BY auto_renew, length),
+risks AS (
+  SELECT s.auto_renew, s.days, s.ended, count(*) AS at_risk
+  FROM steps s JOIN spells p ON p.auto_renew = s.auto_renew AND p.length >= s.days GROUP BY s.auto_renew, s.days, s.ended
+)
+SELECT r.auto_renew, CAST(r.days AS INTEGER) AS days, r.at_risk, r.ended, product(1 - e.ended / e.at_risk) AS survival
+FROM risks r JOIN risks e ON e.auto_renew = r.auto_renew AND e.days <= r.days
+GROUP BY r.auto_renew, r.days, r.at_risk, r.ended
+"""

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators.activity import activity_totals
+from churnscope.operators.activity import WINDOW_END, WINDOW_START, activity_totals, filter_date_range, listening_rhythm
 from churnscope.operators.log_cleaning import clean_logs, rejected_logs
 from churnscope.operators.ordering import running_totals
 from churnscope.plans.features import usage_ratio_columns
-from churnscope.plans.oracle import compact_date
+from churnscope.plans.oracle import compact_date, round2
 from churnscope.sources.sinks import output_path, write_and_read, write_parquet
 from churnscope.sources.tables import load_table
 
@@ -76,6 +76,12 @@ def usage_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.withColumnsRenamed({"reference_rows": "january_rows", "current_rows": "february_rows"})
 
 
+def listening_rhythm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, regularity and trend of each subscriber's listening in the January usage window."""
+    logs = filter_date_range(load_table(spark, data_dir, "user_logs"), WINDOW_START, WINDOW_END)
+    return listening_rhythm(clean_logs(logs))
+
+
 CLEAN_USER_LOGS_SQL = f"""
 SELECT msno, {compact_date('date')} AS date, count(*) AS log_rows,
   CAST(sum(num_25) AS BIGINT) AS num_25, CAST(sum(num_50) AS BIGINT) AS num_50, CAST(sum(num_75) AS BIGINT) AS num_75,
@@ -131,3 +137,22 @@ shares AS (
 SELECT feature, january_rows, february_rows, sum((f - j) * ln(f / j)) AS drift
 FROM shares GROUP BY feature, january_rows, february_rows
 """
+
+LISTENING_RHYTHM_SQL = f"""
+WITH logs AS (SELECT * FROM ({CLEAN_USER_LOGS_SQL}) WHERE date BETWEEN DATE '2017-01-01' AND DATE '2017-01-31'),
+gaps AS (
+  SELECT msno, date - lag(date, 1, DATE '2016-12-31') OVER (PARTITION BY msno ORDER BY date) - 1 AS silence FROM logs
+  UNION ALL SELECT msno, DATE '2017-01-31' - max(date) FROM logs GROUP BY msno
+),
+silences AS (SELECT msno, max(silence) AS longest_silence FROM gaps GROUP BY msno),
+days AS (SELECT CAST(range AS DATE) AS date FROM range(DATE '2017-01-01', DATE '2017-02-01', INTERVAL 1 DAY)),
+trends AS (
+  SELECT s.msno, regr_slope(coalesce(l.total_secs, 0), day(d.date)) AS slope
+  FROM silences s CROSS JOIN days d LEFT JOIN logs l ON l.msno = s.msno AND l.date = d.date GROUP BY s.msno
+)
+SELECT l.msno, CAST(count(*) AS INTEGER) AS active_days, CAST(DATE '2017-01-31' - max(date) AS INTEGER) AS days_since_last,
+  CAST(any_value(longest_silence) AS INTEGER) AS longest_silence,
+  {round2("count(*) FILTER (dayofweek(date) IN (0, 6)) / count(*)")} AS weekend_share,
+  {round2("round(any_value(slope), 9)")} AS secs_trend
+FROM logs l JOIN silences s ON s.msno = l.msno JOIN trends t ON t.msno = l.msno GROUP BY l.msno
+"""

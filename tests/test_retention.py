@@ -19,6 +19,8 @@ CASES = {
     "churn_history_features": (retention.churn_history_features, retention_sql.CHURN_HISTORY_FEATURES_SQL),
     "member_movements": (retention.member_movements, retention_sql.MEMBER_MOVEMENTS_SQL),
     "cohort_retention": (retention.cohort_retention, retention_sql.COHORT_RETENTION_SQL),
+    "membership_survival": (retention.membership_survival, retention_sql.MEMBERSHIP_SURVIVAL_SQL),
+    "lapsed_listeners": (retention.lapsed_listeners, retention_sql.LAPSED_LISTENERS_SQL),
 }
 
 
@@ -135,3 +137,16 @@ def test_backtest_without_both_classes_has_no_quality(spark, medium_dir):
     renewed = retention.churn_history_features(spark, medium_dir).where("is_churn = 0 OR month > '2016-07-01'")
     (row,) = retention.backtest(renewed, ["2016-08-01"]).collect()
     assert row.train_rows > 0 and row.test_rows > 0 and (row.accuracy, row.f1, row.auc) == (None, None, None)
+
+
+def test_survival_of_hand_made_memberships(spark):
+    rows = [
+        ("ends", 20160101, 20160131, 0),
+        ("renews in time, then ends", 20160101, 20160131, 0),
+        ("renews in time, then ends", 20160302, 20160401, 0),  # 31 days after the expiry
+        ("comes back too late", 20160101, 20160131, 0),
+        ("comes back too late", 20160303, 20170401, 0),
+        ("still runs", 20170101, 20170131, 0),
+    ]
+    got = [tuple(r) for r in timeline.membership_survival(timeline.payment_states(payments_of(spark, rows))).orderBy("days").collect()]
+    assert got == [(1, 30, 4, 2, 0.5), (1, 91, 1, 1, 0.0)]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.operators.activity import activity_totals
+from churnscope.operators.activity import activity_totals, listening_rhythm
 from churnscope.operators.log_cleaning import clean_logs, rejected_logs
 from churnscope.operators.ordering import rank_from_highest
 from churnscope.plans import usage_jobs
@@ -17,6 +18,7 @@ from tests.conftest import data_root
 
 CASES = {
     "clean_user_logs": (usage_jobs.clean_user_logs, usage_jobs.CLEAN_USER_LOGS_SQL),
+    "listening_rhythm_features": (usage_jobs.listening_rhythm_features, usage_jobs.LISTENING_RHYTHM_SQL),
     "usage_drift_report": (usage_jobs.usage_drift_report, usage_jobs.USAGE_DRIFT_SQL),
 }
 
@@ -66,3 +68,8 @@ def test_ranks_equal_a_plain_window(spark):
     ranked = rank_from_highest(rows, ["segment"], "score", "place")
     expected = rows.selectExpr("*", "rank() OVER (PARTITION BY segment ORDER BY score DESC) AS place")
     assert sorted(map(tuple, ranked.select(expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_rhythm_of_one_day(spark):
+    logs = spark.createDataFrame([("a", dt.date(2017, 1, 31), 248.0), ("b", dt.date(2017, 2, 1), 9.0)], "msno string, date date, total_secs double")
+    assert [tuple(r) for r in listening_rhythm(logs).collect()] == [("a", 1, 0, 30, 0.0, 1.5)]
