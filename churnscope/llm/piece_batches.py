@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-LONGEST_WORD = 40
+LONGEST_WORD = 24
 """Longer words would leave most of the arrays empty; they are segmented one by one."""
 
 

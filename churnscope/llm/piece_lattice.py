@@ -37,7 +37,7 @@ REAL_MARK = "\udc00"
 """Stands for a ``SPACE`` sign that is in the text itself; no valid text has this code."""
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED_WORDS = 120_000
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 10_000
 
 Segmentation = tuple[float, tuple[int, ...]]
 Cut = tuple[tuple[int, ...], float, float]
@@ -184,7 +184,12 @@ class PieceModel:
         return WORDS.findall(SPACE + text.replace(SPACE, REAL_MARK).replace(" ", SPACE)) if text else []
 
     def decode(self, ids) -> str:
-        return b"".join(map(self.outputs.__getitem__, ids)).decode(errors="replace")[1:]
+        return decode_pieces(ids, self.outputs)
+
+
+def decode_pieces(ids, outputs: list[bytes]) -> str:
+    """The text of a segmentation, without its dummy first space."""
+    return b"".join(map(outputs.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 def cheapest_changes(losses: Sequence[float], choices: Callable[[int], list[Segmentation]], n: int) -> list[tuple[float, list[tuple[int, int]]]]:
@@ -219,7 +224,7 @@ def encode_texts(documents: DataFrame, model: PieceModel, n: int = 3, text_colum
         # Their ids are packed, four bytes each.
         known: dict[str, tuple[bytes, float, float]] = {}
         older: dict[str, tuple[bytes, float, float]] = {}
-        choices = lru_cache(REMEMBERED_WORDS // 4)(lambda word: model.choices(word, n))
+        choices = lru_cache(REMEMBERED_WORDS // 12)(lambda word: model.choices(word, n))
         for batch in batches:
             for start in range(0, batch.num_rows, 128):
                 part = batch.slice(start, 128)
@@ -261,11 +266,12 @@ def encode_texts(documents: DataFrame, model: PieceModel, n: int = 3, text_colum
 def decode_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text that ``pieces`` stand for."""
     columns = [f for f in encoded.schema.fields if f.name != "decoded"]
+    outputs = model.outputs
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = (x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [] for x in batch.column("pieces"))
-            texts = pa.array([model.decode(x) for x in ids], pa.string())
+            texts = pa.array([decode_pieces(x, outputs) for x in ids], pa.string())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in columns] + [texts], names=[f.name for f in columns] + ["decoded"]
             )
