@@ -9,7 +9,7 @@ orders like the date; dates are parsed afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.dates import parse_compact_date
@@ -46,63 +46,59 @@ def payment_recency_rank(payments: DataFrame, key: str = KEY) -> DataFrame:
     return _parse_payment_dates(joined.select(key, *PAYMENT_COLUMNS, RANK))
 
 
-def _top_two_ranks(payments: DataFrame, key: str = KEY) -> DataFrame:
-    """Payments at recency rank 1 or 2, with the number of rows at their rank.
+def recent_payments(payments: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per subscriber: ``latest`` and ``previous`` payment, and whether either shares its date.
 
-    The ``rank() <= 2`` filter lets Spark insert a partial group limit
-    before the shuffle, so long histories are trimmed map-side and only a
-    few rows per subscriber are exchanged.
+    Three payments are enough to see both ties, so each task passes on at most
+    three rows of a subscriber, however many payments share a date.  ``latest``
+    is any one of the payments when ``latest_tied``; there is no payment at
+    recency rank 2 then.  The same holds for ``previous`` and ``previous_tied``.
     """
-    w = Window.partitionBy(key).orderBy(F.desc_nulls_last(DATE))
-    ranked = payments.withColumn(RANK, F.rank().over(w)).where(F.col(RANK) <= 2)
-    return ranked.withColumn("_rows_at_rank", F.count(F.lit(1)).over(Window.partitionBy(key, RANK)))
+    newest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last(DATE))
+    top = payments.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") <= 3)
+    at = lambda place: F.max(F.when(F.col("_place") == place, F.struct(*PAYMENT_COLUMNS)))
+    same_date = lambda a, b: F.col(b).isNotNull() & F.col(f"{a}.{DATE}").eqNullSafe(F.col(f"{b}.{DATE}"))
+    found = top.groupBy(key).agg(at(1).alias("latest"), at(2).alias("previous"), at(3).alias("_third"))
+    latest_tied = same_date("latest", "previous")
+    return found.select(
+        key,
+        "latest",
+        F.when(~latest_tied, F.col("previous")).alias("previous"),
+        latest_tied.alias("latest_tied"),
+        (~latest_tied & same_date("previous", "_third")).alias("previous_tied"),
+    )
+
+
+def _with_tied_payments(subscribers: DataFrame, date: Column, payments: DataFrame, key: str) -> DataFrame:
+    """Each subscriber row once per payment on ``date``, which comes as ``payment``.
+
+    An inner join on subscriber and date: Spark splits a date that holds very
+    many payments of one subscriber over several tasks.
+    """
+    rows = payments.select(
+        F.col(key).alias("_key"), F.col(DATE).alias("_date"), F.struct(*PAYMENT_COLUMNS).alias("payment")
+    )
+    wanted = subscribers.withColumn("_tied_on", date)
+    return wanted.join(rows, (F.col(key) == F.col("_key")) & F.col("_tied_on").eqNullSafe(F.col("_date")))
+
+
+def _payments_at_rank(payments: DataFrame, rank: int, key: str) -> DataFrame:
+    name = "latest" if rank == 1 else "previous"
+    recent = recent_payments(payments, key).where(F.col(name).isNotNull())
+    single = recent.where(~F.col(f"{name}_tied")).select(key, f"{name}.*")
+    tied = _with_tied_payments(recent.where(f"{name}_tied"), F.col(f"{name}.{DATE}"), payments, key)
+    rows = single.unionByName(tied.select(key, "payment.*"))
+    return _parse_payment_dates(rows).withColumn(RANK, F.lit(rank))
 
 
 def latest_payments(payments: DataFrame, key: str = KEY) -> DataFrame:
     """All rank-1 payments: several rows when the latest date is tied."""
-    top = _top_two_ranks(payments, key).where(F.col(RANK) == 1)
-    return _parse_payment_dates(top.select(key, *PAYMENT_COLUMNS, F.col(RANK).cast("int").alias(RANK)))
+    return _payments_at_rank(payments, 1, key)
 
 
 def previous_payments(payments: DataFrame, key: str = KEY) -> DataFrame:
     """All rank-2 payments; none for a subscriber whose latest date is tied."""
-    top = _top_two_ranks(payments, key).where(F.col(RANK) == 2)
-    return _parse_payment_dates(top.select(key, *PAYMENT_COLUMNS, F.col(RANK).cast("int").alias(RANK)))
-
-
-def latest_with_previous_expiry(payments: DataFrame, key: str = KEY) -> DataFrame:
-    """Each rank-1 payment paired with each rank-2 expiry as ``exp_last``.
-
-    Without rank-2 rows (one payment, or a tied latest date) each rank-1
-    row appears once with NULL ``exp_last``.  Rank 2 exists only when rank 1
-    is a single row, so a rank-2 row takes its columns from that one latest
-    row.  Everything comes from one scan and one exchange: the partial group
-    limit trims histories to their two latest dates map-side, and a second,
-    unordered window over the same partitioning hands each rank-2 row the
-    latest payment, so no self-join is needed.
-    """
-    w = Window.partitionBy(key).orderBy(F.desc_nulls_last(DATE))
-    top = payments.withColumn(RANK, F.rank().over(w)).where(F.col(RANK) <= 2)
-    whole = Window.partitionBy(key)
-    latest_row = F.struct(*[F.col(c) for c in PAYMENT_COLUMNS])
-    top = top.withColumns(
-        {
-            "_latest": F.max(F.when(F.col(RANK) == 1, latest_row)).over(whole),
-            "_n2": F.count_if(F.col(RANK) == 2).over(whole),
-        }
-    )
-    kept = top.where((F.col(RANK) == 2) | (F.col("_n2") == 0))
-    is_prev = F.col(RANK) == 2
-    cols = [F.when(is_prev, F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c) for c in PAYMENT_COLUMNS]
-    exp_last = F.when(is_prev, F.col(EXPIRY))
-    out = kept.select(key, *cols, exp_last.alias("exp_last"))
-    return out.withColumns(
-        {
-            DATE: parse_compact_date(DATE),
-            EXPIRY: parse_compact_date(EXPIRY),
-            "exp_last": parse_compact_date("exp_last"),
-        }
-    )
+    return _payments_at_rank(payments, 2, key)
 
 
 SNAPSHOT_COLUMNS = [
@@ -118,36 +114,50 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
+def _snapshot_rows(df: DataFrame, member_columns: list[str], payment: Column, exp_last: Column) -> DataFrame:
+    columns = [payment[c].alias(c) for c in PAYMENT_COLUMNS]
+    rows = df.select(*member_columns, *columns, exp_last.alias("exp_last"))
+    return _parse_payment_dates(rows).withColumn("exp_last", parse_compact_date("exp_last"))
+
+
 def subscriber_snapshot(members: DataFrame, payments: DataFrame, key: str = KEY) -> DataFrame:
     """Each member row with its latest payment(s) and the previous expiry.
 
-    ``members`` is a cleaned member table (see ``operators.members``); any
-    extra columns it carries, such as the label, pass through.  Members
-    without payments keep one row with NULL payment columns.
+    One row per member row, rank-1 payment and rank-2 payment, whose expiry is
+    ``exp_last``.  ``members`` is a cleaned member table (see
+    ``operators.members``); any extra columns it carries, such as the label,
+    pass through.  Members without payments keep one row with NULL payment
+    columns.  Only subscribers with a tied date look up their payments again.
     """
-    pay = latest_with_previous_expiry(payments, key)
-    return members.join(pay, key, "left")
-
-
-def snapshot_row_counts(snapshot: DataFrame, key: str = KEY) -> DataFrame:
-    """Adds ``snapshot_rows``: rows of the same segment and subscriber."""
-    return snapshot.withColumn("snapshot_rows", F.count(F.lit(1)).over(Window.partitionBy("segment", key)))
-
-
-def clean_snapshot(snapshot: DataFrame, key: str = KEY) -> DataFrame:
-    """Rows of subscribers with exactly one snapshot row in their segment.
-
-    The count is a window over the key partitioning the join already
-    produced, so dropping ambiguous histories costs no shuffle.
+    known = members.join(recent_payments(payments, key), key, "left")
+    is_tied = F.coalesce(F.col("latest_tied") | F.col("previous_tied"), F.lit(False))
+    single = _snapshot_rows(known.where(~is_tied), members.columns, F.col("latest"), F.col(f"previous.{EXPIRY}"))
+    date = F.when(F.col("latest_tied"), F.col(f"latest.{DATE}")).otherwise(F.col(f"previous.{DATE}"))
+    tied = _with_tied_payments(known.where(is_tied), date, payments, key)
+    latest = F.when(F.col("latest_tied"), F.col("payment")).otherwise(F.col("latest"))
+    exp_last = F.when(F.col("previous_tied"), F.col(f"payment.{EXPIRY}"))
+    return single.unionByName(_snapshot_rows(tied, members.columns, latest, exp_last))
+
+
+def clean_snapshot(members: DataFrame, payments: DataFrame, key: str = KEY) -> DataFrame:
+    """The snapshot rows of subscribers with exactly one of them in their segment.
+
+    These are the subscribers with one member row and no tied date, so the
+    tied payments are never looked up, and everything after the first shuffle
+    of each table reuses its partitioning.
     """
-    counted = snapshot_row_counts(snapshot, key)
-    return counted.where(F.col("snapshot_rows") == 1).drop("snapshot_rows")
+    others = [c for c in members.columns if c not in ("segment", key)]
+    counted = members.groupBy("segment", key).agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct(*others)).alias("_row"))
+    single = counted.where(F.col("_n") == 1).select("segment", key, "_row.*")
+    known = single.join(recent_payments(payments, key), key, "left")
+    clean = known.where(~F.coalesce(F.col("latest_tied") | F.col("previous_tied"), F.lit(False)))
+    return _snapshot_rows(clean, members.columns, F.col("latest"), F.col(f"previous.{EXPIRY}"))
 
 
 def ambiguous_rows(snapshot: DataFrame, key: str = KEY) -> DataFrame:
     """Rows of subscribers with more than one snapshot row in their segment, each as often as it occurs."""
-    counted = snapshot_row_counts(snapshot, key)
-    return counted.where(F.col("snapshot_rows") > 1).drop("snapshot_rows")
+    counts = snapshot.groupBy("segment", key).agg(F.count(F.lit(1)).alias("snapshot_rows"))
+    return snapshot.join(counts.where(F.col("snapshot_rows") > 1), ["segment", key], "left_semi")
 
 
 def cutoff_payments(payments: DataFrame, last_date: int) -> DataFrame:

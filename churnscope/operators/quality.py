@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.dates import parse_compact_date
-from churnscope.operators.history import RANK, SNAPSHOT_COLUMNS, ambiguous_rows
+from churnscope.operators.history import SNAPSHOT_COLUMNS, ambiguous_rows, recent_payments
 from churnscope.sources.schemas import KEY
 
 
@@ -44,26 +44,18 @@ def ambiguous_subscribers(
 ) -> DataFrame:
     """Ambiguous (segment, subscriber) pairs with their three reason flags.
 
-    Rows at ranks 1 and 2 per subscriber come from the same partial
-    group-limited ranking as the snapshot, so the tie counts are small
-    per-subscriber aggregates; every join here is on the subscriber key.
+    The ties come from the snapshot's own one-row-per-subscriber summary;
+    every join here is on the subscriber key.
     """
-    w = Window.partitionBy(key).orderBy(F.desc_nulls_last("transaction_date"))
-    ranked = payments.select(key, "transaction_date").withColumn(RANK, F.rank().over(w)).where(F.col(RANK) <= 2)
-    ties = ranked.groupBy(key).agg(
-        F.count_if(F.col(RANK) == 1).alias("_r1"),
-        F.count_if(F.col(RANK) == 2).alias("_r2"),
-    )
+    ties = recent_payments(payments, key).select(key, "latest_tied", "previous_tied")
     repeats = clean_members.groupBy("segment", key).agg(F.count(F.lit(1)).alias("_members"))
     out = ambiguous_pairs(snapshot).join(ties, key, "left").join(repeats, ["segment", key], "left")
-    r1 = F.coalesce(F.col("_r1"), F.lit(0))
-    r2 = F.coalesce(F.col("_r2"), F.lit(0))
     return out.select(
         "segment",
         key,
         "snapshot_rows",
-        (r1 > 1).alias("latest_tie"),
-        ((r1 == 1) & (r2 > 1)).alias("previous_tie"),
+        F.coalesce("latest_tied", F.lit(False)).alias("latest_tie"),
+        F.coalesce("previous_tied", F.lit(False)).alias("previous_tie"),
         (F.coalesce(F.col("_members"), F.lit(0)) > 1).alias("member_repeat"),
     )
 

@@ -1,7 +1,7 @@
 """From the four raw tables to the per-segment model table.
 
 The whole preparation is one lazy plan keyed by subscriber.  Members,
-labels, payments (trimmed to their two latest dates map-side) and usage
+labels, payments (trimmed to three per subscriber map-side) and usage
 totals (combined map-side) are each shuffled once on ``msno``; the joins,
 the de-duplication and the ambiguity count that follow all reuse that
 partitioning, so no further exchange is planned.  A ``segment`` column
@@ -43,11 +43,16 @@ class Preparation:
     clean_members: DataFrame  # typed, segmented, distinct member rows, with is_churn
     snapshot: DataFrame  # clean members with latest payment(s) and exp_last, with is_churn
     activity: DataFrame  # usage totals per subscriber over the window
+    payments: DataFrame  # the payments that the snapshot looks at
     labels: DataFrame
 
+    def clean_snapshot(self) -> DataFrame:
+        """Snapshot rows of subscribers with exactly one snapshot row in their segment."""
+        return hist.clean_snapshot(self.clean_members, self.payments)
+
     def model_table(self) -> DataFrame:
         """Unambiguous snapshot rows with usage totals and the label."""
-        return attach_activity(hist.clean_snapshot(self.snapshot), self.activity)
+        return attach_activity(self.clean_snapshot(), self.activity)
 
     def labelled_activity(self) -> DataFrame:
         """Every snapshot row (ambiguous ones too) with usage totals and the label."""
@@ -77,7 +82,7 @@ def prepare(
     pays = hist.cutoff_payments(payments, payment_cutoff) if payment_cutoff is not None else payments
     snapshot = hist.subscriber_snapshot(clean, pays)
     activity = act.activity_totals(user_logs, usage_start, usage_end)
-    return Preparation(clean, snapshot, activity, labels)
+    return Preparation(clean, snapshot, activity, pays, labels)
 
 
 def prepare_from(spark: SparkSession, data_dir: str, payment_cutoff: int | None = None) -> Preparation:
@@ -94,7 +99,7 @@ def unlabelled_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-table rows, by the same rules, of members whose outcome is not known yet; ``is_churn`` is NULL."""
     t = load_tables(spark, data_dir)
     clean = mem.typed_members(mem.unlabelled_members(t["members"], t["churn_labels"]))
-    snapshot = hist.clean_snapshot(hist.subscriber_snapshot(clean, t["payments"]))
+    snapshot = hist.clean_snapshot(clean, t["payments"])
     return attach_activity(snapshot, act.activity_totals(t["user_logs"]))
 
 
@@ -141,7 +146,7 @@ def subscriber_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows of subscribers with exactly one snapshot row in their segment."""
-    return hist.clean_snapshot(prepare_from(spark, data_dir).snapshot).select(hist.SNAPSHOT_COLUMNS)
+    return prepare_from(spark, data_dir).clean_snapshot().select(hist.SNAPSHOT_COLUMNS)
 
 
 def activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:

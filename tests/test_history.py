@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from churnscope.operators import history as hist
 from churnscope.operators import members as mem
 from churnscope.sources.schemas import CHURN_LABELS, MEMBERS, PAYMENTS
@@ -57,7 +59,7 @@ def test_snapshot_rows_and_previous_expiry(spark):
 def test_clean_snapshot_keeps_only_unambiguous(spark):
     members, labels, payments = _tables(spark)
     clean = mem.typed_members(mem.labelled_members(members, labels))
-    kept = {r.msno for r in hist.clean_snapshot(hist.subscriber_snapshot(clean, payments)).collect()}
+    kept = {r.msno for r in hist.clean_snapshot(clean, payments).collect()}
     assert kept == {k for k, (_, _, survives) in EXPECTED.items() if survives}
 
 
@@ -86,7 +88,7 @@ def test_cutoff_changes_which_history_is_ambiguous(spark):
     members, labels, payments = _tables(spark)
     clean = mem.typed_members(mem.labelled_members(members, labels))
     cut = hist.cutoff_payments(payments, 20170131)
-    kept = {r.msno for r in hist.clean_snapshot(hist.subscriber_snapshot(clean, cut)).collect()}
+    kept = {r.msno for r in hist.clean_snapshot(clean, cut).collect()}
     # Before February, tie_same's latest date is 20170101 and tie_expiry has no payments at all.
     assert {"tie_same", "tie_expiry", "no_payment"} <= kept
     assert "tie_prev" not in kept
@@ -114,3 +116,32 @@ def test_ambiguity_reasons(spark):
     assert got["tie_expiry"].latest_tie and got["all_undated"].latest_tie
     assert got["normal"].member_repeat and got["normal"].snapshot_rows == 2
     assert not any(got[k].member_repeat for k in got if k != "normal")
+
+
+def test_account_with_very_many_tied_payments(spark):
+    # Made-up accounts: 100,000 payments share the latest date of one and the second-latest date of the other.
+    members, labels, payments = _tables(spark)
+    ties = spark.range(100_000).selectExpr(
+        "explode(array('single', 'normal')) AS msno", "41 AS payment_method_id", "30 AS payment_plan_days",
+        "149 AS plan_list_price", "cast(id AS int) AS actual_amount_paid", "1 AS is_auto_renew",
+        "if(msno = 'single', 20170201, 20170101) AS transaction_date", "20170303 AS membership_expire_date", "0 AS is_cancel",
+    )
+    payments = payments.unionByName(ties)
+    clean = mem.typed_members(mem.labelled_members(members, labels))
+    snap = hist.subscriber_snapshot(clean, payments).where("msno IN ('single', 'normal')")
+    found = {r.msno: r for r in snap.groupBy("msno").agg(
+        F.count("*").alias("n"), F.count("exp_last").alias("previous"), F.count_distinct("actual_amount_paid").alias("amounts")
+    ).collect()}
+    assert (found["single"].n, found["single"].previous, found["single"].amounts) == (100_001, 0, 100_000)
+    assert (found["normal"].n, found["normal"].previous, found["normal"].amounts) == (100_001, 100_001, 1)
+    recent = {r.msno: r for r in hist.recent_payments(payments).collect()}
+    assert recent["single"].latest_tied and recent["normal"].previous_tied
+    assert hist.clean_snapshot(clean, payments).where("msno IN ('single', 'normal')").count() == 0
+
+
+def test_tied_payments_are_dropped_before_the_shuffle(spark):
+    """Each task passes on three payments of a subscriber, so no window sees a whole tied date."""
+    _, _, payments = _tables(spark)
+    plan = hist.recent_payments(payments)._jdf.queryExecution().executedPlan().toString()
+    window, final, exchange, partial = (plan.index(x) for x in ("Window [", "3, Final", "Exchange", "3, Partial"))
+    assert window < final < exchange < partial

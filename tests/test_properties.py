@@ -27,7 +27,7 @@ def test_result_survives_repartitioning(spark, odd_dir):
 
 def test_labelled_activity_restricted_to_clean_rows_is_the_model_table(spark, odd_dir):
     prep = model_table.prepare_from(spark, odd_dir)
-    clean_keys = hist.clean_snapshot(prep.snapshot).select("segment", "msno")
+    clean_keys = prep.clean_snapshot().select("segment", "msno")
     restricted = prep.labelled_activity().join(clean_keys, ["segment", "msno"], "left_semi")
     assert _rows(restricted) == _rows(prep.model_table())
 
@@ -42,8 +42,9 @@ def test_segments_are_disjoint_and_complete(spark, odd_dir):
 def test_snapshot_splits_into_clean_and_ambiguous_rows(spark, odd_dir):
     from churnscope.operators import quality
 
-    snap = model_table.prepare_from(spark, odd_dir).snapshot.select(hist.SNAPSHOT_COLUMNS)
-    clean = hist.clean_snapshot(snap)
+    prep = model_table.prepare_from(spark, odd_dir)
+    snap = prep.snapshot.select(hist.SNAPSHOT_COLUMNS)
+    clean = prep.clean_snapshot().select(hist.SNAPSHOT_COLUMNS)
     amb = quality.ambiguous_snapshot_rows(snap)
     assert _rows(clean.unionByName(amb)) == _rows(snap)
     assert clean.join(amb.select("segment", "msno").distinct(), ["segment", "msno"], "left_semi").count() == 0
