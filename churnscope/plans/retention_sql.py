@@ -152,3 +152,48 @@ SELECT r.auto_renew, CAST(r.days AS INTEGER) AS days, r.at_risk, r.ended, produc
 FROM risks r JOIN risks e ON e.auto_renew = r.auto_renew AND e.days <= r.days
 GROUP BY r.auto_renew, r.days, r.at_risk, r.ended
 """
+
+CHANNEL_LIFETIME_VALUE_SQL = f"""
+WITH {_DATED},
+paid AS (
+  SELECT msno, date_diff('month', DATE '2015-01-01', paid_on) AS m, actual_amount_paid AS amount FROM dated
+  WHERE paid_on BETWEEN DATE '2015-01-01' AND DATE '2017-02-28'
+),
+profiles AS (
+  SELECT msno, any_value(registered_via) AS registered_via FROM (SELECT DISTINCT * FROM members) GROUP BY msno HAVING count(*) = 1
+),
+starts AS (SELECT p.msno, registered_via, min(m) AS first_month FROM paid p LEFT JOIN profiles USING (msno) GROUP BY p.msno, registered_via),
+months AS (
+  SELECT registered_via, range AS months_since, count(*) AS subscribers
+  FROM starts JOIN range(0, 26) ON range <= 25 - first_month GROUP BY registered_via, range
+),
+revenue AS (
+  SELECT registered_via, m - first_month AS months_since, sum(amount) AS revenue FROM paid JOIN starts USING (msno) GROUP BY ALL
+),
+filled AS (
+  SELECT m.*, CAST(coalesce(revenue, 0) AS BIGINT) AS revenue FROM months m LEFT JOIN revenue r
+    ON r.registered_via IS NOT DISTINCT FROM m.registered_via AND r.months_since = m.months_since
+)
+SELECT registered_via, CAST(months_since AS INTEGER) AS months_since, subscribers, revenue,
+  sum(revenue / subscribers) OVER (PARTITION BY registered_via ORDER BY months_since) AS lifetime_value
+FROM filled
+"""
+
+DISCOUNT_CHURN_EFFECT_SQL = f"""
+WITH features AS ({CHURN_HISTORY_FEATURES_SQL}),
+marked AS (SELECT *, coalesce(plan_list_price > actual_amount_paid, FALSE) AS discounted FROM features),
+paired AS (
+  SELECT d.month, d.msno, d.payment_plan_days, d.is_churn, avg(o.is_churn) AS expected
+  FROM marked d LEFT JOIN marked o ON NOT o.discounted AND o.month = d.month
+    AND o.payment_plan_days IS NOT DISTINCT FROM d.payment_plan_days
+    AND o.payment_method_id IS NOT DISTINCT FROM d.payment_method_id
+    AND o.is_auto_renew IS NOT DISTINCT FROM d.is_auto_renew
+  WHERE d.discounted GROUP BY d.month, d.msno, d.payment_plan_days, d.is_churn
+),
+plans AS (
+  SELECT payment_plan_days, count(*) AS discounted_rows, count(expected) AS compared_rows,
+    count(*) FILTER (is_churn = 1 AND expected IS NOT NULL) AS churners, coalesce(sum(expected), 0.0) AS expected_churners
+  FROM paired GROUP BY payment_plan_days
+)
+SELECT *, CASE WHEN expected_churners > 0 THEN churners / expected_churners END AS churn_ratio FROM plans
+"""
