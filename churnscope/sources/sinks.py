@@ -30,6 +30,14 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once, with the same partitions, and kept where every executor can read it."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has run to its end."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")

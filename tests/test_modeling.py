@@ -13,7 +13,7 @@ import tempfile
 
 import pytest
 from pyspark import StorageLevel
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -131,8 +131,6 @@ def test_saved_selection_loads_back(spark, medium_dir, scratch_dir):
 
 
 def test_random_forest_repeats_across_recomputed_inputs(spark, medium_dir):
-    from pyspark.ml.classification import RandomForestClassifier
-
     family = modeling.Family(
         "random_forest",
         lambda: RandomForestClassifier(seed=modeling.SEED),
@@ -210,6 +208,27 @@ def test_boosted_fits_share_their_first_trees(spark, monkeypatch):
     assert len(fits) == 2 * modeling.NUM_FOLDS + 1
 
 
+@pytest.mark.parametrize("classifier", [DecisionTreeClassifier, RandomForestClassifier])
+def test_one_fit_serves_all_depths(spark, monkeypatch, classifier):
+    data = _made_up_vectors(spark, 800).persist()
+    family = modeling.Family("trees", lambda: classifier(seed=modeling.SEED), [("max_depth", "maxDepth", [1, 3, 6])])
+    fits = []
+    fit = classifier.fit
+    try:
+        wanted = _fitted_one_by_one(data, family)
+        deep, flat = (classifier(seed=modeling.SEED, maxDepth=depth).fit(data) for depth in (6, 3))
+        assert modeling.upper_levels(deep, 3).toDebugString.split("\n")[1:] == flat.toDebugString.split("\n")[1:]
+        probabilities = [[r.probability for r in m.transform(data).collect()] for m in (modeling.upper_levels(deep, 3), flat)]
+        assert probabilities[0] == probabilities[1]
+        monkeypatch.setattr(classifier, "fit", lambda self, rows, params=None: fits.append(params) or fit(self, rows, params))
+        assert modeling.tune_family(data, family, parallelism=4).cv_f1 == wanted
+    finally:
+        data.unpersist()
+    assert len(set(wanted)) > 2
+    # One on each of five folds, and the chosen point on all rows.
+    assert len(fits) == modeling.NUM_FOLDS + 1
+
+
 def test_svm_folds_score_like_separate_fits_in_few_jobs(spark):
     data = _made_up_vectors(spark).persist()
     grid = [(0.1, 20), (0.1, 60), (0.01, 60)]
