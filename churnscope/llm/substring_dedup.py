@@ -112,13 +112,15 @@ def _matches(rows: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Per text the spans that are repeats as a whole, and those to compare window by window."""
     anchors = _anchor_rows(rows, min_words, anchor_words)
     seeds = anchors.join(keys_used_again(anchors, "anchor").select("anchor"), "anchor")
+    # The example names all columns of a seed, so that Spark shuffles the anchors once for both uses of the seeds.
+    example = F.struct(_KEY, "start", "windows")
     spans = seeds.groupBy("span").agg(
-        F.count(F.lit(1)).alias("uses"), F.first("anchor").alias("anchor"), F.min(F.struct(_KEY, "start")).alias("example")
+        F.count(F.lit(1)).alias("uses"), F.first("anchor").alias("anchor"), F.min(example).alias("example")
     )
     kinds = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
     known = spans.join(kinds, "anchor").select("span", "uses", "kinds", "example")
     range_ = F.struct("start", "windows")
-    compared = (F.col("kinds") > 1) & (F.col("example") == F.struct(_KEY, "start"))
+    compared = (F.col("kinds") > 1) & (F.col("example") == example)
     return (
         seeds.join(known, "span")
         .groupBy(_KEY)

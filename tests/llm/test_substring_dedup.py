@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from churnscope.llm.substring_dedup import remove_repeated_passages
+from churnscope.llm.substring_dedup import _matches, remove_repeated_passages
 
 
 def brute_force(rows, n):
@@ -48,3 +48,20 @@ def test_matches_brute_force(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).collect() == []
+
+
+def test_anchors_are_shuffled_once_for_both_uses(spark):
+    """As at scale, without broadcast joins.
+
+    One scan gives the seeds, one counts the anchors and one the distinct spans of each anchor.
+    """
+    rows = spark.range(10).selectExpr("id AS __row", "repeat('a b c ', 20) AS __text")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _matches(rows, 35, 10)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert plan.count("MapInArrow") == 3
