@@ -38,6 +38,8 @@ REAL_MARK = "\udc00"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED_WORDS = 120_000
 WORDS_AT_ONCE = 10_000
+ROWS_AT_ONCE = 128
+"""Batches are passed on in parts of so many rows, since one with all its texts and pieces takes much memory."""
 
 Segmentation = tuple[float, tuple[int, ...]]
 Cut = tuple[tuple[int, ...], float, float]
@@ -226,8 +228,8 @@ def encode_texts(documents: DataFrame, model: PieceModel, n: int = 3, text_colum
         older: dict[str, tuple[bytes, float, float]] = {}
         choices = lru_cache(REMEMBERED_WORDS // 12)(lambda word: model.choices(word, n))
         for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                part = batch.slice(start, 128)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
                 ids, bounds, scores, others = [], [0], [], []
                 texts = [model.words(text or "") for text in part.column(text_column).to_pylist()]
                 if len(known) >= REMEMBERED_WORDS:
@@ -270,11 +272,13 @@ def decode_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = (x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [] for x in batch.column("pieces"))
-            texts = pa.array([decode_pieces(x, outputs) for x in ids], pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(f.name) for f in columns] + [texts], names=[f.name for f in columns] + ["decoded"]
-            )
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = (x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [] for x in part.column("pieces"))
+                texts = pa.array([decode_pieces(x, outputs) for x in ids], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(f.name) for f in columns] + [texts], names=[f.name for f in columns] + ["decoded"]
+                )
 
     return encoded.mapInArrow(scan, StructType([*columns, *StructType.fromDDL("decoded string").fields]))
 

@@ -6,6 +6,7 @@ import os
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from churnscope.llm.piece_lattice import PieceModel, cheapest_changes, decode_texts, default_model, encode_texts
@@ -90,3 +91,15 @@ def test_pieces_mean_the_same_to_the_library():
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "text string, pieces string")
     assert encode_texts(empty, small_model()).collect() == []
+
+
+def test_decoding_passes_large_batches_on_in_parts(spark, monkeypatch):
+    encoded = spark.createDataFrame([], "id long, pieces array<int>")
+    monkeypatch.setattr(type(encoded), "mapInArrow", lambda self, scan, schema: scan)
+    model = PieceModel({"▁": (0, -1.0), "a": (1, -1.0)}, [1000 + b for b in range(256)], [b" ", b"a"])
+    pieces = [None if i % 7 == 0 else [0] + [1] * (i % 5) for i in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(pieces, pa.list_(pa.int32()))], names=["id", "pieces"])
+    parts = list(decode_texts(encoded, model)(iter([batch])))
+    assert max(part.num_rows for part in parts) < 200
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert rows == [{"id": i, "pieces": x, "decoded": "a" * (len(x or [0]) - 1)} for i, x in enumerate(pieces)]
