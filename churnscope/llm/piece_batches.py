@@ -28,12 +28,12 @@ class PieceTrie:
         at = np.minimum(np.searchsorted(self.steps, wanted), len(self.steps) - 1)
         return np.where(self.steps[at] == wanted, self.children[at], 0)
 
-    def cut(self, words: list[str]) -> list[tuple[tuple[int, ...], float, float] | None]:
-        """``PieceModel.cut`` for each word; None where a word is too long or has a character that no piece has."""
+    def cut(self, words: list[str]) -> list[tuple[bytes, float, float] | None]:
+        """``PieceModel.cut`` for each word, its ids packed in four bytes each; None where a word is too long or has a character that no piece has."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(-lengths, kind="stable")
         order = order[lengths[order] <= LONGEST_WORD]
-        found: list[tuple[tuple[int, ...], float, float] | None] = [None] * len(words)
+        found: list[tuple[bytes, float, float] | None] = [None] * len(words)
         if not len(order):
             return found
         lengths = lengths[order]
@@ -74,10 +74,10 @@ class PieceTrie:
             place = came_from[place, everyone]
         if pieces:
             ids = np.stack(pieces[::-1], axis=1)
-            ends = np.cumsum((ids >= 0).sum(axis=1)).tolist()
-            flat = ids[ids >= 0].tolist()
+            ends = (4 * np.cumsum((ids >= 0).sum(axis=1))).tolist()
+            packed = ids[ids >= 0].astype(np.int32).tobytes()
             rows = zip(order.tolist(), [0, *ends], ends, score.tolist(), losses.tolist(), strict=False)
             for i, first, last, total, loss in rows:
                 if last > first:
-                    found[i] = (tuple(flat[first:last]), total, loss)
+                    found[i] = (packed[first:last], total, loss)
         return found

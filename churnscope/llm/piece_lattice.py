@@ -174,7 +174,15 @@ class PieceModel:
 
     def cuts(self, words: list[str]) -> list[Cut]:
         """``cut`` for many words, most of them at once."""
-        return [found or self.cut(word) for word, found in zip(words, self.trie.cut(words))]
+        return [(tuple(memoryview(ids).cast("i")), *cost) for ids, *cost in self.packed_cuts(words)]
+
+    def packed_cuts(self, words: list[str]) -> list[tuple[bytes, float, float]]:
+        """``cuts`` with the ids packed, four bytes each."""
+        return [found or self._packed_cut(word) for word, found in zip(words, self.trie.cut(words))]
+
+    def _packed_cut(self, word: str) -> tuple[bytes, float, float]:
+        ids, score, loss = self.cut(word)
+        return pack(f"={len(ids)}i", *ids), score, loss
 
     def choices(self, word: str, n: int) -> list[Segmentation]:
         """The segmentation of ``cut``, then the best others: ``n`` in all, if there are as many."""
@@ -200,8 +208,14 @@ def cheapest_changes(losses: Sequence[float], choices: Callable[[int], list[Segm
     ``losses`` has the cost of each word's second choice, and ``choices`` gives a word's segmentations, best first.
     """
     found: list[tuple[float, list[tuple[int, int]]]] = [(0.0, [])]
-    for i in heapq.nsmallest(n - 1, range(len(losses)), key=losses.__getitem__):
-        (best, _), *others = choices(i) if losses[i] < float("inf") else [(0.0, ())]
+    left = list(losses)
+    for _ in range(n - 1):
+        cheapest = min(left, default=float("inf"))
+        if cheapest == float("inf"):
+            break
+        i = left.index(cheapest)
+        left[i] = float("inf")
+        (best, _), *others = choices(i)
         options = [(0.0, 0), *((max(0.0, best - score), choice) for choice, (score, _) in enumerate(others, 1))]
         changed = [(a + b, x + [(i, c)] if c else x) for a, x in found for b, c in options]
         found = heapq.nsmallest(n, changed, key=lambda x: x[0])
@@ -234,15 +248,15 @@ def encode_texts(documents: DataFrame, model: PieceModel, n: int = 3, text_colum
                 texts = [model.words(text or "") for text in part.column(text_column).to_pylist()]
                 if len(known) >= REMEMBERED_WORDS:
                     known, older = {}, known
-                new = {word for words in texts for word in words}.difference(known)
+                new = set(chain.from_iterable(texts)).difference(known)
                 again = {word: older[word] for word in new if word in older}
                 known.update(again)
                 unseen = list(new.difference(again))
                 for some in range(0, len(unseen), WORDS_AT_ONCE):
                     words = unseen[some : some + WORDS_AT_ONCE]
-                    known.update((word, (pack(f"={len(own)}i", *own), *cost)) for word, (own, *cost) in zip(words, model.cuts(words)))
+                    known.update(zip(words, model.packed_cuts(words)))
                 for words in texts:
-                    packed, costs, losses = zip(*[known[word] for word in words]) if words else ((), (), ())
+                    packed, costs, losses = zip(*map(known.__getitem__, words)) if words else ((), (), ())
                     ids.append(b"".join(packed))
                     bounds.append(bounds[-1] + len(ids[-1]) // 4)
                     total = float(sum(costs))

@@ -103,3 +103,18 @@ def test_decoding_passes_large_batches_on_in_parts(spark, monkeypatch):
     assert max(part.num_rows for part in parts) < 200
     rows = [row for part in parts for row in part.to_pylist()]
     assert rows == [{"id": i, "pieces": x, "decoded": "a" * (len(x or [0]) - 1)} for i, x in enumerate(pieces)]
+
+
+def test_only_the_cheapest_words_are_looked_at_one_by_one():
+    class Losses(list):
+        looked_up = 0
+
+        def __getitem__(self, at):
+            self.looked_up += 1
+            return super().__getitem__(at)
+
+    losses = Losses([float("inf"), 3.0, 1.0, 1.0, 2.0] * 1_000)
+    changes = cheapest_changes(losses, lambda i: [(0.0, (1,)), (-1.0, (2, i))], 3)
+    assert changes == [(0.0, []), (1.0, [(3, 1)]), (1.0, [(2, 1)])]
+    assert losses.looked_up < 10
+    assert cheapest_changes([float("inf")] * 3, lambda i: [(0.0, (1,))], 3) == [(0.0, [])]
