@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import timeline, value
 from churnscope.plans import retention, retention_sql
-from churnscope.sources.schemas import MEMBERS, PAYMENTS
+from churnscope.sources.schemas import MEMBERS, PAYMENTS, USER_LOGS
 from tests.compare import check_against_sql
 from tests.conftest import data_root
 
@@ -173,3 +173,20 @@ def test_discounts_are_compared_with_like_payments(spark):
         "month date, payment_plan_days int, payment_method_id int, plan_list_price int, actual_amount_paid int, is_churn int, is_auto_renew int",
     )
     assert {tuple(r) for r in value.discount_effect(labels).collect()} == {(30, 3, 2, 1, 0.5, 2.0), (None, 1, 0, 0, 0.0, None)}
+
+
+def test_log_rows_of_one_listener_are_split_before_cleaning(spark, tmp_path):
+    listener = "a" * 44
+    payments_of(spark, [(listener, 20170105, 20170204, 0)]).write.parquet(f"{tmp_path}/payments.parquet")
+    rows = [(listener, 20170201 + i % 28, i, 0, 0, 0, 0, 0, 1.0) for i in range(20_000)]
+    rows += [("b" * 44, 20170210, i, 0, 0, 0, 0, 0, 1.0) for i in range(20)]
+    rows += rows[:100] + [(listener + " ", 20170210, 1, 0, 0, 0, 0, 0, 1.0), (listener, None, 1, 0, 0, 0, 0, 0, 1.0)]
+    spark.createDataFrame(rows, USER_LOGS).repartition(8).write.parquet(f"{tmp_path}/user_logs.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    found = retention.lapsed_listeners(session, str(tmp_path))
+    late_rows = sum(1 for i in range(20_000) if i % 28 >= 4)
+    assert [tuple(r) for r in found.collect()] == [(listener, dt.date(2017, 2, 4), 24, late_rows, dt.date(2017, 2, 28))]
+    assert "ShuffledHashJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
